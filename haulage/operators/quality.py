@@ -60,11 +60,18 @@ def check_required(t: Tables) -> DataFrame:
 
 def type_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Text longer than its column allows (in characters) and numbers that do not fit
-    their decimal precision."""
-    too_long = {c: F.char_length(F.col(c)) > n for c, n in spec.max_length.items()}
-    out_of_range = {c: F.col(c).isNotNull() & F.col(c).try_cast(dtype).isNull()
-                    for c, dtype in spec.decimal_columns().items()}
-    return _flagged(df, spec, TOO_LONG, too_long).unionByName(_flagged(df, spec, OUT_OF_RANGE, out_of_range))
+    their decimal precision, in one pass over the table.
+
+    A column already stored with its declared decimal type cannot overflow it, so only
+    columns whose actual type differs are range-checked."""
+    actual = {f.name: f.dataType for f in df.schema.fields}
+    tests = [(TOO_LONG, c, F.char_length(F.col(c)) > n) for c, n in spec.max_length.items()]
+    tests += [(OUT_OF_RANGE, c, F.col(c).isNotNull() & F.col(c).try_cast(dtype).isNull())
+              for c, dtype in spec.decimal_columns().items() if actual.get(c) != dtype]
+    failing = F.array_compact(F.array(*[F.when(test, F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column_name")))
+                                        for rule, c, test in tests]))
+    return (df.select(F.col(spec.key).alias("key"), F.explode(failing).alias("v"))
+            .select(F.lit(spec.name).alias("table_name"), "v.rule", "v.column_name", "key"))
 
 
 def check_types(t: Tables) -> DataFrame:
