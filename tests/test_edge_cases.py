@@ -236,3 +236,24 @@ def test_display_formats(spark):
     r = format_for_display(t.shipments).collect()[0]
     assert (r.departure_time, r.created_at, r.cost, r.fuel_consumed_liters) == (
         "05.03.2024 07:08", "05.03.2024", "15496.93", None)
+
+
+def test_delete_rules_for_people_and_fleet(spark):
+    from haulage.operators.changes import delete_rows
+    t = bundle(spark,
+               employees=[dict(employee_id=1), dict(employee_id=2), dict(employee_id=3)],
+               drivers=[dict(driver_id=10, employee_id=1), dict(driver_id=20, employee_id=2)],
+               warehouses=[dict(warehouse_id=5, manager_id=3), dict(warehouse_id=6, manager_id=1)],
+               vehicles=[dict(vehicle_id=7), dict(vehicle_id=8)],
+               shipments=[_shipment(1, 1, driver_id=20, vehicle_id=7)])
+    def keys(*v):
+        return spark.createDataFrame([(x,) for x in v], "id long")
+
+    report, tables = delete_rows(t, {"employees": keys(1, 2, 3), "vehicles": keys(7, 8)})
+    got = sorted((r.table_name, r.id, r.outcome) for r in report.collect())
+    assert got == [("drivers", 10, "cascaded"), ("employees", 1, "deleted"), ("employees", 2, "restricted"),
+                   ("employees", 3, "deleted"), ("vehicles", 7, "restricted"), ("vehicles", 8, "deleted"),
+                   ("warehouses", 5, "set_null"), ("warehouses", 6, "set_null")]
+    managers = {r.warehouse_id: r.manager_id for r in tables["warehouses"].collect()}
+    assert managers == {5: None, 6: None}
+    assert sorted(r.driver_id for r in tables["drivers"].collect()) == [20]
