@@ -82,26 +82,29 @@ def fold_shipment_events(events: DataFrame) -> DataFrame:
                  F.max(F.when(F.col("status") == DELIVERED, F.col("ts"))).alias("arrived")))
 
 
-def apply_folded_shipments(shipments: DataFrame, folded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Folded events onto stored shipments: the per-shipment report and the next table."""
+def apply_folded_shipments(shipments: DataFrame, folded: DataFrame, stamp: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Folded events onto stored shipments: the per-shipment report and the next table.
+    With ``stamp=False`` only the status changes (departure and arrival times are left
+    as stored), as in the application variant that did not record them."""
     f = folded.withColumnsRenamed({"status": "_status", "updated_at": "_ts"})
     joined = shipments.join(f, "shipment_id", "left")
     touched = F.col("_ts").isNotNull()
-    nxt = (joined
-           .withColumn("status", F.when(touched, F.col("_status")).otherwise(F.col("status")))
-           .withColumn("departure_time", F.coalesce("departed", "departure_time"))
-           .withColumn("actual_arrival_time", F.coalesce("arrived", "actual_arrival_time"))
-           .withColumn("updated_at", F.when(touched, F.col("_ts")).otherwise(F.col("updated_at"))))
+    nxt = joined.withColumn("status", F.when(touched, F.col("_status")).otherwise(F.col("status")))
+    if stamp:
+        nxt = (nxt.withColumn("departure_time", F.coalesce("departed", "departure_time"))
+               .withColumn("actual_arrival_time", F.coalesce("arrived", "actual_arrival_time")))
+    nxt = nxt.withColumn("updated_at", F.when(touched, F.col("_ts")).otherwise(F.col("updated_at")))
     report = (nxt.where(touched)
               .select("shipment_id", "status", "departure_time", "actual_arrival_time", "updated_at"))
     return report, nxt.select(*shipments.columns)
 
 
-def apply_shipment_status(t: Tables) -> ChangeResult:
+def apply_shipment_status(t: Tables, stamp: bool = True) -> ChangeResult:
     """Replay shipment status events onto shipments: every event sets status and
-    ``updated_at``; In Transit overwrites the departure time, Delivered the arrival time."""
+    ``updated_at``; In Transit overwrites the departure time, Delivered the arrival time
+    (unless ``stamp=False``)."""
     events = _events(t, "shipment_id")
-    report, nxt = apply_folded_shipments(t.shipments, fold_shipment_events(events))
+    report, nxt = apply_folded_shipments(t.shipments, fold_shipment_events(events), stamp)
     return ChangeResult(report, {"shipments": nxt}, _unknown(events, t.shipments, "shipment_id"))
 
 

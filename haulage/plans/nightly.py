@@ -7,10 +7,11 @@ operation (see ``haulage.operators.changes`` and ``inserts``). Between phases th
 tables are checkpointed to the shared checkpoint folder, which cuts lineage so that a
 lost executor recomputes one phase, not the whole chain.
 
-Known difference from a strictly serial replay: creates are validated against the
-tables as they were before the log (as the create jobs are), and a patch and a full
-update of the same order apply in phase order (updates, then patches) rather than
-interleaved by request id.
+Full updates and patches of an order are applied together, field by field in
+request-id order, exactly as a serial replay would. Known difference from a strictly
+serial replay: creates are validated against the tables as they were before the log (as
+the create jobs are), and a change or delete is checked against the state after all
+creates rather than the state at its own arrival.
 """
 
 from __future__ import annotations
@@ -54,9 +55,10 @@ def apply_api_requests(t: Tables) -> tuple[Tables, DataFrame, DataFrame]:
         record(f"create {entity}", result)
         created.update(result.tables)
     state = _checkpointed(t, created)
-    for phase, op in (("replace orders", changes.replace_orders), ("patch orders", changes.patch_orders),
-                      ("replace employees and routes", changes.replace_employees_routes),
-                      ("driver availability", changes.set_driver_availability),
+    phases = [("update and patch orders", changes.order_updates)]
+    phases += [(f"replace {entity}", (lambda e: lambda s: changes.replace_rows(s, e))(entity))
+               for entity in changes.REPLACE_FORMS]
+    for phase, op in (*phases, ("driver availability", changes.set_driver_availability),
                       ("deactivate employees and routes", changes.deactivate_employees_routes),
                       ("delete with cascade", changes.delete_rows_cascade)):
         result = op(state)

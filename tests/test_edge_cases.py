@@ -257,3 +257,19 @@ def test_delete_rules_for_people_and_fleet(spark):
     managers = {r.warehouse_id: r.manager_id for r in tables["warehouses"].collect()}
     assert managers == {5: None, 6: None}
     assert sorted(r.driver_id for r in tables["drivers"].collect()) == [20]
+
+
+def test_full_updates_and_patches_interleave_by_request_id(spark):
+    full = ('{{"customer_id": 1, "warehouse_id": 1, "delivery_date": "2025-01-0{d}", "status": "{s}", '
+            '"cost": {c}{extra}}}')
+    t = bundle(spark, customers=[dict(customer_id=1)], warehouses=[dict(warehouse_id=1)],
+               freight_orders=[_order(1, "5", priority="Normal")],
+               api_requests=[_call(1, "PUT", "/api/orders/1", full.format(d=1, s="Shipped", c=10,
+                                                                           extra=', "priority": "High"')),
+                             _call(2, "PATCH", "/api/orders/1", '{"cost": 20}'),
+                             _call(3, "PATCH", "/api/orders/1", '{"priority": "Low"}'),
+                             _call(4, "PUT", "/api/orders/1", full.format(d=2, s="Delivered", c=30, extra="")),
+                             _call(5, "PATCH", "/api/orders/1", '{"status": "Failed"}')])
+    row = changes.order_updates(t).changes.collect()[0]
+    assert (row.status, row.cost, row.priority, row.delivery_date, row.updated_at) == (
+        "Failed", D("30.00"), None, dt.date(2025, 1, 2), T0 + dt.timedelta(seconds=5))
