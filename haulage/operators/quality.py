@@ -88,13 +88,18 @@ def repeated_rows(df: DataFrame, column: str) -> DataFrame:
 
 
 def unique_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
-    parts = []
-    for column in (spec.key, *spec.unique):
-        parts.append(repeated_rows(df.select(spec.key, column) if column != spec.key else df.select(spec.key),
-                                   column)
-                     .select(F.lit(spec.name).alias("table_name"), F.lit(UNIQUE).alias("rule"),
-                             F.lit(column).alias("column_name"), F.col(spec.key).alias("key")))
-    return _union(parts).distinct()
+    """Repeated keys are reported straight from the grouped count (one row per repeated
+    key, no join back); repeated unique values are joined back to their rows' keys."""
+    def tagged(frame: DataFrame, column: str) -> DataFrame:
+        return frame.select(F.lit(spec.name).alias("table_name"), F.lit(UNIQUE).alias("rule"),
+                            F.lit(column).alias("column_name"), F.col(spec.key).alias("key"))
+
+    keys = (df.where(F.col(spec.key).isNotNull()).groupBy(spec.key).agg(F.count(F.lit(1)).alias("n"))
+            .where(F.col("n") > 1))
+    parts = [tagged(keys, spec.key)]
+    for column in spec.unique:
+        parts.append(tagged(repeated_rows(df.select(spec.key, column), column), column).distinct())
+    return _union(parts)
 
 
 def check_unique(t: Tables) -> DataFrame:

@@ -52,7 +52,8 @@ def validate_table(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]
         out = out.join(firsts, column, "left")
         reasons.append(F.when(F.col(spec.key) > F.col(f"_first_{column}"), F.lit(f"unique:{column}")))
     for column, parent in spec.references:
-        keys = parents[parent].select(F.col(SPECS[parent].key).alias(column)).distinct().withColumn(f"_ok_{column}", F.lit(True))
+        # Accepted parents hold each key once (repeated keys were rejected), so no distinct.
+        keys = parents[parent].select(F.col(SPECS[parent].key).alias(column)).withColumn(f"_ok_{column}", F.lit(True))
         out = out.join(keys, column, "left")
         reasons.append(F.when(F.col(column).isNotNull() & F.col(f"_ok_{column}").isNull(), F.lit(f"foreign_key:{column}")))
     helper = [c for c in out.columns if c.startswith("_")]

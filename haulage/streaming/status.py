@@ -52,21 +52,47 @@ def _changes_writer(state_dir: str, then=None):
     return write
 
 
-def latest_changes(spark: SparkSession, state_dir: str, key: str, up_to_batch: int | None = None) -> DataFrame | None:
-    """Latest emitted value per key across the change folders (null when none yet)."""
-    path = os.path.join(state_dir, "changes")
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        changes = spark.read.parquet(path)
-    except Exception:  # nothing written yet
+        return spark.read.parquet(path)
+    except Exception:  # the folder does not exist yet
+        return None
+
+
+def latest_changes(spark: SparkSession, state_dir: str, key: str, up_to_batch: int | None = None) -> DataFrame | None:
+    """Latest emitted value per key across the change folders (None when nothing has
+    been written yet). When a compaction exists, only it and the batches after it are
+    read."""
+    changes = _read_or_none(spark, os.path.join(state_dir, "changes"))
+    if changes is None:
         return None
     if up_to_batch is not None:
         changes = changes.where(F.col("batch_id") <= up_to_batch)
+    compacted = _read_or_none(spark, os.path.join(state_dir, "compacted"))
+    if compacted is not None and up_to_batch is None:
+        upto = compacted.agg(F.max("upto")).first()[0]
+        changes = (compacted.where(F.col("upto") == upto).drop("upto")
+                   .unionByName(changes.where(F.col("batch_id") > upto)))
     cols = [c for c in changes.columns if c not in (key, "batch_id")]
     packed = F.struct(*cols)
     return (changes.groupBy(key).agg(F.max_by(packed, "batch_id").alias("_v"))
             .select(key, *[F.col(f"_v.{c}").alias(c) for c in cols]))
 
 
+def compact_changes(spark: SparkSession, state_dir: str, key: str) -> int | None:
+    """Fold every change folder written so far into one snapshot of the latest value per
+    key (``<state>/compacted/upto=<n>``), so readers stop re-reading old batches.
+    Returns the last batch folded in (None when there is nothing yet)."""
+    changes = _read_or_none(spark, os.path.join(state_dir, "changes"))
+    if changes is None:
+        return None
+    upto = changes.agg(F.max("batch_id")).first()[0]
+    latest = latest_changes(spark, state_dir, key, up_to_batch=upto)
+    (latest.withColumn("batch_id", F.lit(upto))
+     .write.mode("overwrite").parquet(os.path.join(state_dir, "compacted", f"upto={upto}")))
+    return upto
+
+
 def start_shipment_status(spark: SparkSession, events_path: str, shipments: DataFrame, state_dir: str,
                           available_now: bool = True, max_files_per_trigger: int | None = None,
                           processing_time: str | None = None) -> list[StreamingQuery]:
@@ -76,7 +102,9 @@ def start_shipment_status(spark: SparkSession, events_path: str, shipments: Data
     shipment_events = (events.where(F.col("shipment_id").isNotNull())
                        .select("shipment_id", "seq", "ts", normalize_status("status").alias("status")))
     folded = fold_shipment_events(shipment_events)
-    known = shipments.select("shipment_id").distinct().withColumn("_known", F.lit(True))
+    # The stored shipments are the static side of a stream-static join: Spark re-reads
+    # their key column for each micro-batch (pruned to that one column).
+    known = shipments.select("shipment_id").withColumn("_known", F.lit(True))
     unknown = (shipment_events.join(known, "shipment_id", "left").where(F.col("_known").isNull())
                .select("seq", "ts", "shipment_id", "status", F.array(F.lit("not_found")).alias("reasons")))
 

@@ -77,3 +77,16 @@ def test_api_stream_counts_copies_once_across_batches(spark, sf001, workdir):
     got = api_log.classified_calls(spark, state).collect()
     want = parse_api_requests(read_tables(spark, sf001).api_requests).collect()
     assert as_multiset(got) == as_multiset(want)
+
+
+def test_compaction_keeps_the_current_state(spark, sf001, workdir):
+    files = _split(os.path.join(sf001, "status_events.parquet"), os.path.join(workdir, "parts"), 4)
+    feed, state = os.path.join(workdir, "feed"), os.path.join(workdir, "state")
+    t = read_tables(spark, sf001)
+    _stage(files, feed, 2)
+    status.run_to_end(status.start_shipment_status(spark, feed, t.shipments, state, max_files_per_trigger=1))
+    assert status.compact_changes(spark, state, "shipment_id") is not None
+    _stage(files, feed, 4)
+    status.run_to_end(status.start_shipment_status(spark, feed, t.shipments, state, max_files_per_trigger=1))
+    streamed = status.current_shipment_status(spark, state, t.shipments).collect()
+    assert as_multiset(streamed) == as_multiset(apply_shipment_status(t).changes.collect())
