@@ -34,11 +34,6 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _empty_violations(t: Tables) -> DataFrame:
-    return t.spark.createDataFrame(
-        [], "table_name string, rule string, column_name string, key bigint")
-
-
 def _flagged(df: DataFrame, spec: TableSpec, rule: str, tests: dict[str, F.Column]) -> DataFrame:
     """One row per (row, failing column): all tests of a table in one scan."""
     if not tests:
@@ -79,51 +74,53 @@ def check_types(t: Tables) -> DataFrame:
     return _union([type_violations(t[s.name], s) for s in OPERATIONAL])
 
 
-def repeated_rows(df: DataFrame, column: str) -> DataFrame:
-    """Rows of ``df`` whose non-null ``column`` value occurs more than once."""
-    present = df.where(F.col(column).isNotNull())
-    repeated = (present.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-                .where(F.col("n") > 1).select(column))
-    return present.join(repeated, column, "left_semi")
-
-
-def unique_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Repeated keys are reported straight from the grouped count (one row per repeated
-    key, no join back); repeated unique values are joined back to their rows' keys."""
-    def tagged(frame: DataFrame, column: str) -> DataFrame:
-        return frame.select(F.lit(spec.name).alias("table_name"), F.lit(UNIQUE).alias("rule"),
-                            F.lit(column).alias("column_name"), F.col(spec.key).alias("key"))
-
-    keys = (df.where(F.col(spec.key).isNotNull()).groupBy(spec.key).agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > 1))
-    parts = [tagged(keys, spec.key)]
-    for column in spec.unique:
-        parts.append(tagged(repeated_rows(df.select(spec.key, column), column), column).distinct())
+def _stacked_values(t: Tables, columns_of) -> DataFrame:
+    """``table_name, column_name, value (text), key`` for the chosen columns of every
+    table, stacked so one shuffle serves them all."""
+    parts = []
+    for spec in OPERATIONAL:
+        columns = columns_of(spec)
+        if not columns:
+            continue
+        pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                          for c in columns])
+        parts.append(t[spec.name].select(F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("key"),
+                                         F.explode(pairs).alias("p"))
+                     .select("table_name", "p.column_name", "p.value", "key")
+                     .where(F.col("value").isNotNull()))
     return _union(parts)
 
 
 def check_unique(t: Tables) -> DataFrame:
     """Repeated primary keys and repeated values of unique columns (exact comparison;
-    nulls never collide)."""
-    return _union([unique_violations(t[s.name], s) for s in OPERATIONAL])
+    nulls never collide).
 
-
-def reference_violations(t: Tables, spec: TableSpec, df: DataFrame | None = None) -> DataFrame:
-    """Child rows whose non-null reference is absent from the parent's key."""
-    df = t[spec.name] if df is None else df
-    parts = []
-    for column, parent in spec.references:
-        parent_key = SPECS[parent].key
-        keys = t[parent].select(F.col(parent_key).alias(column))
-        orphans = df.where(F.col(column).isNotNull()).select(spec.key, column).join(keys, column, "left_anti")
-        parts.append(orphans.select(F.lit(spec.name).alias("table_name"), F.lit(FOREIGN_KEY).alias("rule"),
-                                    F.lit(column).alias("column_name"), F.col(spec.key).alias("key")))
-    return _union(parts) if parts else _empty_violations(t)
+    Every key and unique column of all nine tables is stacked as ``(table, column,
+    value)``; one grouped count finds the repeated values (partial counts per task keep
+    a very common value cheap) and one semi join brings back the rows holding them."""
+    stacked = _stacked_values(t, lambda spec: (spec.key, *spec.unique))
+    repeated = (stacked.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") > 1).drop("n"))
+    return (stacked.join(repeated, ["table_name", "column_name", "value"], "left_semi")
+            .select("table_name", F.lit(UNIQUE).alias("rule"), "column_name", "key").distinct())
 
 
 def check_foreign_keys(t: Tables) -> DataFrame:
-    """References to parent rows that do not exist (a null reference passes)."""
-    return _union([reference_violations(t, s) for s in OPERATIONAL if s.references])
+    """References to parent rows that do not exist (a null reference passes).
+
+    All references of the nine tables are stacked as ``(parent, value)`` and checked
+    against the stacked parent keys with a single anti join."""
+    refs = []
+    for spec in OPERATIONAL:
+        for column, parent in spec.references:
+            refs.append(t[spec.name].where(F.col(column).isNotNull())
+                        .select(F.lit(spec.name).alias("table_name"), F.lit(column).alias("column_name"),
+                                F.lit(parent).alias("parent"), F.col(column).alias("value"),
+                                F.col(spec.key).alias("key")))
+    parents = sorted({parent for spec in OPERATIONAL for _, parent in spec.references})
+    keys = _union([t[p].select(F.lit(p).alias("parent"), F.col(SPECS[p].key).alias("value")) for p in parents])
+    return (_union(refs).join(keys, ["parent", "value"], "left_anti")
+            .select("table_name", F.lit(FOREIGN_KEY).alias("rule"), "column_name", "key"))
 
 
 #: Documented vocabularies per (table, column): allowed values, and whether null passes.
@@ -161,11 +158,41 @@ def check_domains(t: Tables) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
+def _domain_tests(table: str) -> list[tuple[str, str, F.Column]]:
+    tests = []
+    for tbl, column, allowed, null_ok in DOMAINS:
+        if tbl != table:
+            continue
+        value = normalize_priority(column) if column == "priority" else (
+            normalize_status(column) if column == "status" else F.col(column))
+        ok = value.isin(*allowed) | (value.isNull() if null_ok else F.lit(False))
+        tests.append((DOMAIN, column, ~F.coalesce(ok, F.lit(False))))
+    if table == "drivers":
+        rating = F.col("rating")
+        tests.append((DOMAIN, "rating", rating.isNotNull() & ((rating < 1) | (rating > 5))))
+    return tests
+
+
+def row_rule_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Required, length, precision and domain rules of one table in a single pass."""
+    actual = {f.name: f.dataType for f in df.schema.fields}
+    tests = [(REQUIRED, c, F.col(c).isNull()) for c in spec.required]
+    tests += [(TOO_LONG, c, F.char_length(F.col(c)) > n) for c, n in spec.max_length.items()]
+    tests += [(OUT_OF_RANGE, c, F.col(c).isNotNull() & F.col(c).try_cast(dtype).isNull())
+              for c, dtype in spec.decimal_columns().items() if actual.get(c) != dtype]
+    tests += _domain_tests(spec.name)
+    failing = F.array_compact(F.array(*[F.when(test, F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column_name")))
+                                        for rule, c, test in tests]))
+    return (df.select(F.col(spec.key).alias("key"), F.explode(failing).alias("v"))
+            .select(F.lit(spec.name).alias("table_name"), "v.rule", "v.column_name", "key"))
+
+
 def data_quality_audit(t: Tables) -> DataFrame:
     """All integrity rules and the domain warnings in one violation table; the row count
-    is the sum of the parts."""
-    domain = _domain_offenders(t).select("table_name", F.lit(DOMAIN).alias("rule"), "column_name", "key")
-    return _union([check_required(t), check_types(t), check_unique(t), check_foreign_keys(t), domain])
+    is the sum of the parts. Row-level rules take one pass per table; keys and
+    references are checked with one stacked shuffle each."""
+    rows = _union([row_rule_violations(t[s.name], s) for s in OPERATIONAL])
+    return _union([rows, check_unique(t), check_foreign_keys(t)])
 
 
 #: Label columns of the operational tables.
