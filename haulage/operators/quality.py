@@ -34,44 +34,52 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _flagged(df: DataFrame, spec: TableSpec, rule: str, tests: dict[str, F.Column]) -> DataFrame:
-    """One row per (row, failing column): all tests of a table in one scan."""
-    if not tests:
-        return df.sparkSession.createDataFrame([], "table_name string, rule string, column_name string, key bigint")
-    failing = F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in tests.items()]))
-    return (df.select(F.col(spec.key).alias("key"), F.explode(failing).alias("column_name"))
-            .select(F.lit(spec.name).alias("table_name"), F.lit(rule).alias("rule"), "column_name", "key"))
+def _sql_tests(spec: TableSpec, rules: tuple[str, ...], actual: dict) -> list[tuple[str, str, str]]:
+    """(rule, column, SQL condition) for the row-level rules of one table."""
+    tests = []
+    if REQUIRED in rules:
+        tests += [(REQUIRED, c, f"`{c}` IS NULL") for c in spec.required]
+    if TOO_LONG in rules:
+        tests += [(TOO_LONG, c, f"char_length(`{c}`) > {n}") for c, n in spec.max_length.items()]
+    if OUT_OF_RANGE in rules:
+        tests += [(OUT_OF_RANGE, c, f"`{c}` IS NOT NULL AND try_cast(`{c}` AS decimal({d.precision},{d.scale})) IS NULL")
+                  for c, d in spec.decimal_columns().items() if actual.get(c) != d]
+    if DOMAIN in rules:
+        for table, column, allowed, null_ok in DOMAINS:
+            if table == spec.name:
+                value = _sql_domain_value(column)
+                nullable = f" OR `{column}` IS NULL" if null_ok else ""
+                tests.append((DOMAIN, column, f"NOT coalesce({value} IN ({_sql_in(allowed)}){nullable}, false)"))
+        if spec.name == "drivers":
+            tests.append((DOMAIN, "rating", "rating IS NOT NULL AND (rating < 1 OR rating > 5)"))
+    return tests
 
 
-def required_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Nulls in the required columns of one table (empty text is not null)."""
-    return _flagged(df, spec, REQUIRED, {c: F.col(c).isNull() for c in spec.required})
+def row_rule_violations(df: DataFrame, spec: TableSpec,
+                        rules: tuple[str, ...] = (REQUIRED, TOO_LONG, OUT_OF_RANGE, DOMAIN)) -> DataFrame:
+    """Row-level rules of one table (required, length, precision, domain) in a single
+    pass: each row yields one output row per rule it breaks. A column already stored
+    with its declared decimal type cannot overflow it, so only columns whose actual type
+    differs are range-checked."""
+    actual = {f.name: f.dataType for f in df.schema.fields}
+    tests = _sql_tests(spec, rules, actual)
+    if not tests:
+        return df.sparkSession.createDataFrame([], "table_name string, rule string, column_name string, key bigint")
+    cases = ", ".join(f"CASE WHEN {cond} THEN named_struct('rule', '{rule}', 'column_name', '{column}') END"
+                      for rule, column, cond in tests)
+    return (df.selectExpr(f"`{spec.key}` AS key", f"explode(array_compact(array({cases}))) AS v")
+            .selectExpr(f"'{spec.name}' AS table_name", "v.rule", "v.column_name", "key"))
 
 
 def check_required(t: Tables) -> DataFrame:
-    """Nulls in required columns of the nine tables."""
-    return _union([required_violations(t[s.name], s) for s in OPERATIONAL])
-
-
-def type_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Text longer than its column allows (in characters) and numbers that do not fit
-    their decimal precision, in one pass over the table.
-
-    A column already stored with its declared decimal type cannot overflow it, so only
-    columns whose actual type differs are range-checked."""
-    actual = {f.name: f.dataType for f in df.schema.fields}
-    tests = [(TOO_LONG, c, F.char_length(F.col(c)) > n) for c, n in spec.max_length.items()]
-    tests += [(OUT_OF_RANGE, c, F.col(c).isNotNull() & F.col(c).try_cast(dtype).isNull())
-              for c, dtype in spec.decimal_columns().items() if actual.get(c) != dtype]
-    failing = F.array_compact(F.array(*[F.when(test, F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column_name")))
-                                        for rule, c, test in tests]))
-    return (df.select(F.col(spec.key).alias("key"), F.explode(failing).alias("v"))
-            .select(F.lit(spec.name).alias("table_name"), "v.rule", "v.column_name", "key"))
+    """Nulls in required columns of the nine tables (empty text is not null)."""
+    return _union([row_rule_violations(t[s.name], s, (REQUIRED,)) for s in OPERATIONAL])
 
 
 def check_types(t: Tables) -> DataFrame:
-    """Length and precision violations of the nine tables."""
-    return _union([type_violations(t[s.name], s) for s in OPERATIONAL])
+    """Text longer than its column allows (in characters) and numbers that do not fit
+    their decimal precision."""
+    return _union([row_rule_violations(t[s.name], s, (TOO_LONG, OUT_OF_RANGE)) for s in OPERATIONAL])
 
 
 def _stacked_values(t: Tables, columns_of) -> DataFrame:
@@ -158,35 +166,6 @@ def check_domains(t: Tables) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
-def _domain_tests(table: str) -> list[tuple[str, str, F.Column]]:
-    tests = []
-    for tbl, column, allowed, null_ok in DOMAINS:
-        if tbl != table:
-            continue
-        value = normalize_priority(column) if column == "priority" else (
-            normalize_status(column) if column == "status" else F.col(column))
-        ok = value.isin(*allowed) | (value.isNull() if null_ok else F.lit(False))
-        tests.append((DOMAIN, column, ~F.coalesce(ok, F.lit(False))))
-    if table == "drivers":
-        rating = F.col("rating")
-        tests.append((DOMAIN, "rating", rating.isNotNull() & ((rating < 1) | (rating > 5))))
-    return tests
-
-
-def row_rule_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Required, length, precision and domain rules of one table in a single pass."""
-    actual = {f.name: f.dataType for f in df.schema.fields}
-    tests = [(REQUIRED, c, F.col(c).isNull()) for c in spec.required]
-    tests += [(TOO_LONG, c, F.char_length(F.col(c)) > n) for c, n in spec.max_length.items()]
-    tests += [(OUT_OF_RANGE, c, F.col(c).isNotNull() & F.col(c).try_cast(dtype).isNull())
-              for c, dtype in spec.decimal_columns().items() if actual.get(c) != dtype]
-    tests += _domain_tests(spec.name)
-    failing = F.array_compact(F.array(*[F.when(test, F.struct(F.lit(rule).alias("rule"), F.lit(c).alias("column_name")))
-                                        for rule, c, test in tests]))
-    return (df.select(F.col(spec.key).alias("key"), F.explode(failing).alias("v"))
-            .select(F.lit(spec.name).alias("table_name"), "v.rule", "v.column_name", "key"))
-
-
 def data_quality_audit(t: Tables) -> DataFrame:
     """All integrity rules and the domain warnings in one violation table; the row count
     is the sum of the parts. Row-level rules take one pass per table; keys and
