@@ -15,6 +15,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
+from haulage.functions.fields import field, has_field, supplied  # re-exported for callers
+
 #: Path entity names and the table each one changes.
 ENTITY_TABLES = {
     "employees": "employees",
@@ -105,19 +107,26 @@ def calls(api: DataFrame, entity: str | tuple[str, ...], action: str | tuple[str
     return c.where(F.col("entity").isin(*entities) & F.col("action").isin(*actions))
 
 
-def field(name: str) -> Column:
-    """Text of one body field; null when the field is absent or JSON null."""
-    return F.col("fields").getItem(name)
-
-
-def has_field(name: str) -> Column:
-    return F.map_contains_key(F.col("fields"), name)
-
-
-def supplied(name: str) -> Column:
-    """The field is present with a value other than null or empty text."""
-    value = field(name)
-    return value.isNotNull() & (value != "")
+def parse_records(df: DataFrame, table: str, column: str = "body") -> DataFrame:
+    """JSON object records (``column``, one per row) turned into typed rows of ``table``:
+    every column of the table's schema, plus ``reasons`` -- ``bad_body`` when the text is
+    not a JSON object, ``missing:<col>`` for an absent required column,
+    ``bad_value:<col>`` for a value of the wrong type, ``too_long:<col>`` for text over
+    its limit. Rows with reasons are refused by callers; other input columns are kept."""
+    from haulage.functions.fields import Field, field_reasons, kind_of, typed
+    from haulage.sources.schemas import SPECS
+
+    spec = SPECS[table]
+    fields = [Field(f.name, kind_of(f.dataType), f.name in spec.required, spec.max_length.get(f.name))
+              for f in spec.schema.fields]
+    parsed = F.from_json(F.col(column), FIELDS_TYPE, STRICT_JSON)
+    ok = parsed.isNotNull() & F.rtrim(F.col(column)).endswith("}")
+    with_fields = df.withColumn("fields", F.when(ok, parsed)).withColumn("_body_ok", ok)
+    reasons = [F.when(~F.col("_body_ok"), F.lit("bad_body"))] + field_reasons(fields)
+    return (with_fields.select(*[c for c in df.columns if c not in spec.columns],
+                               *[typed(f.name, f.kind).cast(spec.schema[f.name].dataType).alias(f.name)
+                                 for f in fields],
+                               F.array_compact(F.array(*reasons)).alias("reasons")))
 
 
 PARSE_API_REQUESTS_SQL = r"""

@@ -273,3 +273,24 @@ def test_full_updates_and_patches_interleave_by_request_id(spark):
     row = changes.order_updates(t).changes.collect()[0]
     assert (row.status, row.cost, row.priority, row.delivery_date, row.updated_at) == (
         "Failed", D("30.00"), None, dt.date(2025, 1, 2), T0 + dt.timedelta(seconds=5))
+
+
+def test_json_records_typed_with_reasons(spark):
+    from haulage.sources.api import parse_records
+    # Made-up request bodies for the test, one per fault.
+    bodies = ['{"company_name": "A", "contact_person": "P", "phone": "1", "city": "X", "address": "S", '
+              '"registration_date": "2024-01-02", "customer_id": 5}',
+              '{"company_name": "A", "phone": "1", "city": "X", "address": "S", "registration_date": "2024-01-02"}',
+              '{"company_name": "A", "contact_person": "P", "phone": "1", "city": "X", "address": "S", '
+              '"registration_date": "soon"}',
+              "{'company_name': 'A'}",
+              '{"company_name": "' + "x" * 256 + '", "contact_person": "P", "phone": "1", "city": "X", '
+              '"address": "S", "registration_date": "2024-01-02"}']
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "n int, body string")
+    got = {r.n: (r.customer_id, r.registration_date, list(r.reasons))
+           for r in parse_records(df, "customers").collect()}
+    assert got[0] == (5, dt.date(2024, 1, 2), [])
+    assert got[1][2] == ["missing:contact_person"]
+    assert got[2][2] == ["bad_value:registration_date"]
+    assert got[3][2][0] == "bad_body"
+    assert got[4][2] == ["too_long:company_name"]
