@@ -35,8 +35,10 @@ def _events(t: Tables, key: str) -> DataFrame:
 
 
 def _unknown(events: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Events naming an id absent from ``table``, each event once."""
-    return (events.join(table.select(key), key, "left_anti")
+    """Events naming an id absent from ``table``, each event once. The distinct ids are
+    checked first, so a very busy id is one row in the anti join."""
+    missing = events.select(key).distinct().join(table.select(key), key, "left_anti")
+    return (events.join(missing, key, "left_semi")
             .dropDuplicates(["seq"])
             .select("seq", "ts", key, "status", F.array(F.lit("not_found")).alias("reasons")))
 

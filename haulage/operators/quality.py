@@ -116,8 +116,10 @@ def check_unique(t: Tables) -> DataFrame:
 def check_foreign_keys(t: Tables) -> DataFrame:
     """References to parent rows that do not exist (a null reference passes).
 
-    All references of the nine tables are stacked as ``(parent, value)`` and checked
-    against the stacked parent keys with a single anti join."""
+    All references of the nine tables are stacked as ``(parent, value)``. The distinct
+    referenced values are checked against the stacked parent keys with one anti join
+    (de-duplicating first folds a value used by a third of the rows into one row before
+    the shuffle), and only the rows naming a missing value are picked out afterwards."""
     refs = []
     for spec in OPERATIONAL:
         for column, parent in spec.references:
@@ -127,7 +129,9 @@ def check_foreign_keys(t: Tables) -> DataFrame:
                                 F.col(spec.key).alias("key")))
     parents = sorted({parent for spec in OPERATIONAL for _, parent in spec.references})
     keys = _union([t[p].select(F.lit(p).alias("parent"), F.col(SPECS[p].key).alias("value")) for p in parents])
-    return (_union(refs).join(keys, ["parent", "value"], "left_anti")
+    stacked = _union(refs)
+    missing = stacked.select("parent", "value").distinct().join(keys, ["parent", "value"], "left_anti")
+    return (stacked.join(missing, ["parent", "value"], "left_semi")
             .select("table_name", F.lit(FOREIGN_KEY).alias("rule"), "column_name", "key"))
 
 
