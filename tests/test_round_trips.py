@@ -1,6 +1,7 @@
 """Writes read back unchanged: BI extracts, the database, the validating loader."""
 
 import os
+import re
 
 from haulage.operators.shipments import shipment_fact
 from haulage.plans import outputs, planning
@@ -15,10 +16,15 @@ def test_bi_extract_json_and_csv_round_trip(spark, sf001, workdir):
     want = as_multiset(fact.collect())
     assert as_multiset(display.read_extract(spark, paths["json"], fact.schema).collect()) == want
     assert as_multiset(display.read_extract(spark, paths["csv"], fact.schema, "csv").collect()) == want
-    with open(next(os.path.join(paths["json"], f) for f in sorted(os.listdir(paths["json"]))
-                   if f.endswith(".json") and os.path.getsize(os.path.join(paths["json"], f)) > 0)) as fh:
-        line = fh.readline()
-    assert '"recipient_city":' in line and "T" in line.split('"departure_time":')[1][:20]
+    lines = []
+    for name in sorted(os.listdir(paths["json"])):
+        if name.endswith(".json"):
+            with open(os.path.join(paths["json"], name)) as fh:
+                lines += fh.readlines()
+    assert all('"recipient_city":' in line for line in lines)
+    stamped = [line for line in lines if '"departure_time":"' in line]
+    assert stamped and all(re.search(r'"departure_time":"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}"', line)
+                           for line in stamped)
 
 
 def test_database_round_trip_is_exact(spark, sf001):
