@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from haulage.functions.labels import DELIVERED, IN_TRANSIT, PENDING, normalize_status, sql_normalize_status
 from haulage.functions.numeric import (
-    RESULT, cents, hundredths, mean2, mean_whole, ratio_pct2, sql_hundredths, sql_mean2, sql_pct2,
+    RESULT, hundredths, mean2, mean_whole, ratio_pct2, sql_hundredths, sql_mean2, sql_pct2,
 )
 from haulage.sources.tables import Tables
 
