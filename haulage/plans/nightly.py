@@ -53,7 +53,8 @@ def apply_api_requests(t: Tables) -> tuple[Tables, DataFrame, DataFrame]:
     for entity, spec in inserts.INSERT_SPECS.items():
         result = inserts.insert_rows(t, spec)
         record(f"create {entity}", result)
-        created.update(result.tables)
+        if not result.changes.isEmpty():
+            created.update(result.tables)
     state = _checkpointed(t, created)
     phases = [("update and patch orders", changes.order_updates)]
     phases += [(f"replace {entity}", (lambda e: lambda s: changes.replace_rows(s, e))(entity))
@@ -63,7 +64,9 @@ def apply_api_requests(t: Tables) -> tuple[Tables, DataFrame, DataFrame]:
                       ("delete with cascade", changes.delete_rows_cascade)):
         result = op(state)
         record(phase, result)
-        state = _checkpointed(state, result.tables)
+        # A phase that accepted nothing leaves its tables as they were: no rewrite.
+        if not result.changes.isEmpty():
+            state = _checkpointed(state, result.tables)
     return (state, reduce(lambda a, b: a.unionByName(b), rejects),
             reduce(lambda a, b: a.unionByName(b), summary))
 
