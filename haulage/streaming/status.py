@@ -23,7 +23,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from haulage.functions.labels import normalize_status
+from haulage.functions.labels import DELIVERED, IN_TRANSIT, normalize_status
 from haulage.operators.events import apply_folded_shipments, fold_order_events, fold_shipment_events
 from haulage.operators.orders import order_statistics
 from haulage.sources.schemas import STATUS_EVENTS_SCHEMA
@@ -69,10 +69,12 @@ def latest_changes(spark: SparkSession, state_dir: str, key: str, up_to_batch: i
     if up_to_batch is not None:
         changes = changes.where(F.col("batch_id") <= up_to_batch)
     compacted = _read_or_none(spark, os.path.join(state_dir, "compacted"))
-    if compacted is not None and up_to_batch is None:
-        upto = compacted.agg(F.max("upto")).first()[0]
-        changes = (compacted.where(F.col("upto") == upto).drop("upto")
-                   .unionByName(changes.where(F.col("batch_id") > upto)))
+    if compacted is not None:
+        usable = compacted if up_to_batch is None else compacted.where(F.col("upto") <= up_to_batch)
+        upto = usable.agg(F.max("upto")).first()[0]
+        if upto is not None:
+            changes = (compacted.where(F.col("upto") == upto).drop("upto")
+                       .unionByName(changes.where(F.col("batch_id") > upto)))
     cols = [c for c in changes.columns if c not in (key, "batch_id")]
     packed = F.struct(*cols)
     return (changes.groupBy(key).agg(F.max_by(packed, "batch_id").alias("_v"))
@@ -137,26 +139,59 @@ def run_to_end(queries: list[StreamingQuery]) -> None:
         q.awaitTermination()
 
 
+def _statistics_before(spark: SparkSession, state_dir: str, orders: DataFrame, batch_id: int) -> DataFrame:
+    """The statistics row as of the batch before ``batch_id``: the latest row written
+    for an earlier batch, or the statistics of the stored orders before any event."""
+    written = _read_or_none(spark, os.path.join(state_dir, "statistics"))
+    if written is not None:
+        earlier = written.where(F.col("batch_id") < batch_id)
+        last = earlier.agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            return earlier.where(F.col("batch_id") == last).drop("batch_id")
+    return order_statistics(tables_from_frames(spark, freight_orders=orders))
+
+
 def start_order_kpis(spark: SparkSession, events_path: str, orders: DataFrame, state_dir: str,
                      available_now: bool = True, max_files_per_trigger: int | None = None,
                      processing_time: str | None = None) -> StreamingQuery:
-    """Start the order status stream. Per micro-batch it writes the changed orders
-    (``<state>/orders/batch_id=<n>``) and the order statistics over all orders as of
-    that batch (``<state>/statistics/batch_id=<n>``); a replayed batch rewrites the same
-    folders with the same content."""
+    """Start the order status stream.
+
+    Per micro-batch it writes the changed orders (``<state>/orders/batch_id=<n>``) and
+    the order statistics as of that batch (``<state>/statistics/batch_id=<n>``). The
+    statistics are carried forward, not recomputed: only status events change them, so
+    the batch's changed orders move the Delivered and In Transit counts from their
+    previous status (earlier batches, or as stored) to the new one, and the rest of the
+    row is the previous batch's. A replayed batch reads the same inputs and rewrites the
+    same folders."""
     events = read_event_feed(spark, events_path, max_files_per_trigger)
     order_events = (events.where(F.col("order_id").isNotNull())
                     .select("order_id", "seq", "ts", normalize_status("status").alias("status")))
     folded = fold_order_events(order_events)
 
     def after(batch: DataFrame, batch_id: int) -> None:
+        keys = batch.select("order_id")
+        stored = (orders.join(keys, "order_id", "left_semi")
+                  .select("order_id", normalize_status("status").alias("_stored")))
+        earlier = latest_changes(spark, state_dir, "order_id", up_to_batch=batch_id - 1)
+        moved = batch.select("order_id", F.col("status").alias("_new")).join(stored, "order_id", "inner")
+        if earlier is not None:
+            moved = moved.join(earlier.select("order_id", F.col("status").alias("_earlier")), "order_id", "left")
+            previous = F.coalesce("_earlier", "_stored")
+        else:
+            previous = F.col("_stored")
+        delta = moved.agg(
+            (F.count_if(F.col("_new") == DELIVERED) - F.count_if(previous == DELIVERED)).alias("_d"),
+            (F.count_if(F.col("_new") == IN_TRANSIT) - F.count_if(previous == IN_TRANSIT)).alias("_t"))
+        before = _statistics_before(spark, state_dir, orders, batch_id)
+        current = (before.crossJoin(F.broadcast(delta))
+                   .select("total_orders", (F.col("delivered_orders") + F.col("_d")).alias("delivered_orders"),
+                           (F.col("in_transit_orders") + F.col("_t")).alias("in_transit_orders"),
+                           "avg_order_cost", "total_revenue"))
+        current.write.mode("overwrite").parquet(os.path.join(state_dir, "statistics", f"batch_id={batch_id}"))
         changed = (orders.join(batch.withColumnsRenamed({"status": "_s", "updated_at": "_t"}), "order_id", "inner")
                    .withColumn("status", F.col("_s")).withColumn("updated_at", F.col("_t"))
                    .select(*orders.columns))
         changed.write.mode("overwrite").parquet(os.path.join(state_dir, "orders", f"batch_id={batch_id}"))
-        current = orders_as_of(spark, state_dir, orders, batch_id)
-        (order_statistics(tables_from_frames(spark, freight_orders=current))
-         .write.mode("overwrite").parquet(os.path.join(state_dir, "statistics", f"batch_id={batch_id}")))
 
     writer = (folded.writeStream.outputMode("update")
               .option("checkpointLocation", os.path.join(state_dir, "_progress", "state"))
@@ -181,8 +216,9 @@ def orders_as_of(spark: SparkSession, state_dir: str, orders: DataFrame, up_to_b
 
 
 def current_order_statistics(spark: SparkSession, state_dir: str, orders: DataFrame) -> DataFrame:
-    """Order statistics over the orders with all streamed events applied."""
-    return order_statistics(tables_from_frames(spark, freight_orders=orders_as_of(spark, state_dir, orders)))
+    """Order statistics as of the last completed micro-batch (of the stored orders when
+    no event has been streamed yet)."""
+    return _statistics_before(spark, state_dir, orders, 1 << 62)
 
 
 def stream_shipment_status(t: Tables, folder: str, state_dir: str) -> DataFrame:
