@@ -176,3 +176,8 @@ def operations_kpis(spark: SparkSession, folder: str) -> DataFrame:
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Six headline metrics as text rows."""
     return dashboards.kpi_summary(read_tables(spark, folder))
+
+
+def on_time_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """On-time arrivals and lateness per route and month."""
+    return shipments.on_time_performance(read_tables(spark, folder))
