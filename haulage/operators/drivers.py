@@ -179,3 +179,15 @@ def license_expiry_watch(t: Tables, as_of: dt.date = dt.date(2024, 12, 31), warn
                     F.when(F.col("days_left") < 0, "expired").otherwise("expiring").alias("licence_status"),
                     "is_available", _zero("open_trips").alias("open_trips"))
             .orderBy("days_left", "driver_id"))
+
+
+LICENSE_EXPIRY_WATCH_SQL = f"""
+SELECT d.driver_id, e.full_name, d.license_number, d.license_expiry_date,
+       CAST(d.license_expiry_date - DATE '2024-12-31' AS INTEGER) AS days_left,
+       CASE WHEN d.license_expiry_date < DATE '2024-12-31' THEN 'expired' ELSE 'expiring' END AS licence_status,
+       d.is_available,
+       CAST(coalesce((SELECT count(*) FROM shipments s WHERE s.driver_id = d.driver_id
+                      AND {_SS} IN ('Pending', 'In Transit')), 0) AS BIGINT) AS open_trips
+FROM drivers d LEFT JOIN employees e ON e.employee_id = d.employee_id
+WHERE d.license_expiry_date IS NOT NULL AND d.license_expiry_date - DATE '2024-12-31' <= 60
+"""
