@@ -49,12 +49,12 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r} or missing folder; see --list")
     from pyspark.sql import SparkSession
 
-    from haulage.session import RECOMMENDED_CONF, build_session, ensure_checkpoint_dir
+    from haulage.session import CLUSTER_CONF, build_session, ensure_checkpoint_dir
     if args.master:
         spark = build_session(args.master)
     else:
         builder = SparkSession.builder.appName(f"haulage-{args.job}")
-        for key, value in RECOMMENDED_CONF.items():
+        for key, value in CLUSTER_CONF.items():
             builder = builder.config(key, value)
         spark = builder.getOrCreate()
         ensure_checkpoint_dir(spark)

@@ -25,6 +25,26 @@ RECOMMENDED_CONF = {
 }
 
 
+#: Settings for a large cluster (hundreds of executors, tens of terabytes). Shuffles start
+#: with many partitions and adaptive execution merges them to about 256 MB each, so a
+#: stage neither spills from oversized partitions nor drowns in tiny tasks; scans read
+#: 256 MB splits; a partition more than 5x the median and over 512 MB counts as skewed
+#: and is split; broadcasts stay behind Spark's measured-size threshold (32 MB here).
+#: Stream state (one row per shipment or order) lives in RocksDB, off the JVM heap.
+CLUSTER_CONF = {
+    **RECOMMENDED_CONF,
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(64 << 20),
+    "spark.sql.files.maxPartitionBytes": str(256 << 20),
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 << 20),
+    "spark.sql.autoBroadcastJoinThreshold": str(32 << 20),
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "haulage") -> SparkSession:
     """A session for local runs and tests, with the recommended settings."""
     builder = SparkSession.builder.master(master).appName(app)
