@@ -43,3 +43,15 @@ def test_loader_keeps_valid_rows_and_cascades(spark, sf001, workdir):
     assert quality.check_required(loaded).count() == 0
     rejects = spark.read.parquet(os.path.join(workdir, "rejects"))
     assert rejects.count() == sum(r.rows_rejected for r in counts.values())
+
+
+def test_reports_run_on_tables_read_from_the_database(spark, sf001):
+    import uuid
+
+    from haulage.operators import orders
+    from haulage.sources import database
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    t = read_tables(spark, sf001)
+    database.write_database_tables({"freight_orders": t.freight_orders}, url)
+    from_db = database.read_database_tables(spark, url, num_partitions=4, tables=("freight_orders",))
+    assert as_multiset(orders.monthly_revenue(from_db).collect()) == as_multiset(orders.monthly_revenue(t).collect())
