@@ -181,3 +181,8 @@ def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
 def on_time_performance(spark: SparkSession, folder: str) -> DataFrame:
     """On-time arrivals and lateness per route and month."""
     return shipments.on_time_performance(read_tables(spark, folder))
+
+
+def route_profitability(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, costs and margin per route and month."""
+    return shipments.route_profitability(read_tables(spark, folder))
