@@ -191,3 +191,41 @@ SELECT d.driver_id, e.full_name, d.license_number, d.license_expiry_date,
 FROM drivers d LEFT JOIN employees e ON e.employee_id = d.employee_id
 WHERE d.license_expiry_date IS NOT NULL AND d.license_expiry_date - DATE '2024-12-31' <= 60
 """
+
+
+def license_compliance(t: Tables) -> DataFrame:
+    """Per driver with departed trips: how many trips departed after the licence had
+    expired (departure date later than the expiry date), and the first and last such
+    departure. Drivers with none show 0 and nulls.
+
+    The expiry date is joined onto the departed shipments by driver id, then the trips
+    are counted per driver in one partial-then-final aggregate."""
+    expiry = t.drivers.select("driver_id", "license_expiry_date")
+    departed = (t.shipments.where(F.col("departure_time").isNotNull())
+                .select("driver_id", "departure_time")
+                .join(expiry, "driver_id", "inner"))
+    after = F.to_date("departure_time") > F.col("license_expiry_date")
+    per_driver = (departed.groupBy("driver_id")
+                  .agg(F.count(F.lit(1)).alias("trips"), F.count_if(after).alias("trips_after_expiry"),
+                       F.min(F.when(after, F.col("departure_time"))).alias("first_after_expiry"),
+                       F.max(F.when(after, F.col("departure_time"))).alias("last_after_expiry")))
+    return (per_driver.join(_named_drivers(t, "left").select("driver_id", "full_name", "license_number",
+                                                              "license_expiry_date"), "driver_id", "inner")
+            .select("driver_id", "full_name", "license_number", "license_expiry_date", "trips",
+                    "trips_after_expiry", "first_after_expiry", "last_after_expiry")
+            .orderBy(F.desc("trips_after_expiry"), "driver_id"))
+
+
+LICENSE_COMPLIANCE_SQL = """
+SELECT d.driver_id, e.full_name, d.license_number, d.license_expiry_date, CAST(count(*) AS BIGINT) AS trips,
+       CAST(count(*) FILTER (WHERE CAST(s.departure_time AS DATE) > d.license_expiry_date) AS BIGINT)
+           AS trips_after_expiry,
+       min(s.departure_time) FILTER (WHERE CAST(s.departure_time AS DATE) > d.license_expiry_date)
+           AS first_after_expiry,
+       max(s.departure_time) FILTER (WHERE CAST(s.departure_time AS DATE) > d.license_expiry_date)
+           AS last_after_expiry
+FROM shipments s JOIN drivers d ON d.driver_id = s.driver_id
+LEFT JOIN employees e ON e.employee_id = d.employee_id
+WHERE s.departure_time IS NOT NULL
+GROUP BY d.driver_id, e.full_name, d.license_number, d.license_expiry_date
+"""

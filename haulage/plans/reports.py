@@ -186,3 +186,8 @@ def on_time_performance(spark: SparkSession, folder: str) -> DataFrame:
 def route_profitability(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, costs and margin per route and month."""
     return shipments.route_profitability(read_tables(spark, folder))
+
+
+def license_compliance(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips departed after the driver's licence expired, per driver."""
+    return drivers.license_compliance(read_tables(spark, folder))
