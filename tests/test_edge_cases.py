@@ -294,3 +294,44 @@ def test_json_records_typed_with_reasons(spark):
     assert got[2][2] == ["bad_value:registration_date"]
     assert got[3][2][0] == "bad_body"
     assert got[4][2] == ["too_long:company_name"]
+
+
+def test_merged_layout_splits_into_shipment_and_delivery(spark):
+    from haulage.sources.layouts import conform_merged
+    merged = spark.createDataFrame(
+        [(7, "D-7", 3, 4, 5, 6, "R", "1", "Street 1", T0, T0 + dt.timedelta(hours=5), "Доставлено", D("12.50"))],
+        "delivery_id long, delivery_number string, order_id long, vehicle_id long, driver_id long, route_id long, "
+        "recipient_name string, recipient_phone string, recipient_address string, departure_time timestamp_ntz, "
+        "delivery_time timestamp_ntz, status string, delivery_cost decimal(10,2)")
+    out = conform_merged({"delivery": merged, "order_item": spark.createDataFrame(
+        [(3, "O-3", 1, 1, dt.date(2024, 1, 1), dt.date(2024, 1, 5), "Pending", D("9.00"))],
+        "order_id long, order_number string, customer_id long, warehouse_id long, order_date date, "
+        "delivery_date date, status string, cost decimal(10,2)")})
+    s = out["shipments"].collect()[0]
+    d = out["deliveries"].collect()[0]
+    assert (s.shipment_id, s.shipment_number, s.actual_arrival_time, s.status, s.cost) == (
+        7, "D-7", T0 + dt.timedelta(hours=5), "Delivered", D("12.50"))
+    assert (d.delivery_id, d.shipment_id, d.recipient_name, d.recipient_city) == (7, 7, "R", None)
+    o = out["freight_orders"].collect()[0]
+    assert (o.order_number, o.priority, o.total_weight_kg) == ("O-3", None, None)
+
+
+def test_shipment_status_without_time_stamping(spark):
+    t = bundle(spark, shipments=[_shipment(1, 1)],
+               status_events=[dict(seq=1, ts=T0, shipment_id=1, status="In Transit"),
+                              dict(seq=2, ts=T0 + dt.timedelta(hours=2), shipment_id=1, status="Delivered")])
+    stamped = events.apply_shipment_status(t).changes.collect()[0]
+    plain = events.apply_shipment_status(t, stamp=False).changes.collect()[0]
+    assert (stamped.departure_time, stamped.actual_arrival_time) == (T0, T0 + dt.timedelta(hours=2))
+    assert (plain.status, plain.departure_time, plain.actual_arrival_time) == ("Delivered", None, None)
+
+
+def test_business_numbers_with_a_prefix(spark):
+    from dataclasses import replace
+    spec = replace(inserts.ORDERS, number_prefix="ORD-")
+    body = '{"customer_id": 1, "delivery_date": "2025-01-02", "cost": 5}'
+    t = bundle(spark, customers=[dict(customer_id=1)], warehouses=[dict(warehouse_id=1)],
+               freight_orders=[_order(123455, "1")],
+               api_requests=[_call(1, "POST", "/api/orders", body), _call(2, "POST", "/api/orders", body)])
+    got = sorted((r.order_id, r.order_number) for r in inserts.insert_rows(t, spec).changes.collect())
+    assert got == [(123456, "ORD-123456"), (123457, "ORD-123457")]
