@@ -19,6 +19,12 @@ from haulage.sources.tables import Tables
 _S = sql_normalize_status("status")
 
 
+def exact_mean_double(col: F.Column) -> F.Column:
+    """Aggregate: the mean of a two-place decimal as the double nearest to the exact
+    quotient (Spark's decimal ``avg`` rounds to six places first)."""
+    return F.try_divide(F.sum(col), F.count(col)).cast("double")
+
+
 def _side_by_side(*rows: DataFrame) -> DataFrame:
     out = rows[0]
     for row in rows[1:]:
@@ -48,7 +54,7 @@ def shipment_dashboard(t: Tables) -> DataFrame:
     shipments and the unrounded mean cost of all shipments (0 when there are none)."""
     ships = t.shipments.agg(
         F.count_if(normalize_status("status") == DELIVERED).alias("total_shipments"),
-        F.avg("cost").cast("double").alias("avg_cost"))
+        exact_mean_double(F.col("cost")).alias("avg_cost"))
     return (_side_by_side(_order_figures(t), _available_drivers(t), ships)
             .select("total_orders", "delivered_orders", "in_transit_orders", "available_drivers",
                     F.coalesce(F.col("revenue"), F.lit(0)).cast(RESULT).alias("total_revenue"),
@@ -65,7 +71,8 @@ FROM (SELECT CAST(count(*) AS BIGINT) AS total_orders,
              CAST(coalesce(sum(cost), 0) AS DECIMAL(20,2)) AS total_revenue FROM freight_orders) o,
      (SELECT CAST(count(*) FILTER (WHERE is_available) AS BIGINT) AS available_drivers FROM drivers) d,
      (SELECT CAST(count(*) FILTER (WHERE {_S} = 'Delivered') AS BIGINT) AS total_shipments,
-             coalesce(avg(CAST(cost AS DOUBLE)), 0.0) AS avg_shipment_cost FROM shipments) s
+             coalesce(CAST(sum(cost) * 100 AS DOUBLE) / (count(cost) * 100), 0.0) AS avg_shipment_cost
+      FROM shipments) s
 """
 
 
@@ -90,7 +97,7 @@ def revenue_summary(t: Tables, positive_only: bool = True) -> DataFrame:
     cost = F.col("cost")
     averaged = F.when(cost > 0, cost) if positive_only else cost
     ships = t.shipments.agg(F.count(F.lit(1)).alias("total_shipments"),
-                            F.avg(averaged).cast("double").alias("avg_cost"))
+                            exact_mean_double(averaged).alias("avg_cost"))
     revenue = t.freight_orders.agg(F.sum("cost").alias("revenue"))
     return (_side_by_side(revenue, ships)
             .select(F.coalesce("revenue", F.lit(0)).cast(RESULT).alias("total_revenue"), "total_shipments",
@@ -100,7 +107,8 @@ def revenue_summary(t: Tables, positive_only: bool = True) -> DataFrame:
 REVENUE_SUMMARY_SQL = """
 SELECT (SELECT CAST(coalesce(sum(cost), 0) AS DECIMAL(20,2)) FROM freight_orders) AS total_revenue,
        CAST(count(*) AS BIGINT) AS total_shipments,
-       coalesce(avg(CAST(cost AS DOUBLE)) FILTER (WHERE cost > 0), 0.0) AS average_shipment_cost
+       coalesce(CAST(sum(cost) FILTER (WHERE cost > 0) * 100 AS DOUBLE)
+                / (count(cost) FILTER (WHERE cost > 0) * 100), 0.0) AS average_shipment_cost
 FROM shipments
 """
 
