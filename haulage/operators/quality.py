@@ -146,20 +146,26 @@ DOMAINS = (
 
 
 def _domain_offenders(t: Tables) -> DataFrame:
-    """One row per offending row: table_name, column_name, value (text), key."""
+    """One row per offending row: table_name, column_name, value (text), key. Each table
+    is read once, its domain tests written as one SQL expression."""
     parts = []
-    for table, column, allowed, null_ok in DOMAINS:
-        spec = SPECS[table]
-        value = normalize_priority(column) if column == "priority" else (
-            normalize_status(column) if column == "status" else F.col(column))
-        ok = value.isin(*allowed) | (value.isNull() if null_ok else F.lit(False))
-        parts.append(t[table].where(~F.coalesce(ok, F.lit(False)))
-                     .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                             value.cast("string").alias("value"), F.col(spec.key).alias("key")))
-    rating = F.col("rating")
-    parts.append(t.drivers.where(rating.isNotNull() & ((rating < 1) | (rating > 5)))
-                 .select(F.lit("drivers").alias("table_name"), F.lit("rating").alias("column_name"),
-                         rating.cast("string").alias("value"), F.col("driver_id").alias("key")))
+    for spec in OPERATIONAL:
+        tests = []
+        for table, column, allowed, null_ok in DOMAINS:
+            if table == spec.name:
+                value = _sql_domain_value(column)
+                nullable = f" OR `{column}` IS NULL" if null_ok else ""
+                tests.append((column, f"CAST({value} AS STRING)",
+                              f"NOT coalesce({value} IN ({_sql_in(allowed)}){nullable}, false)"))
+        if spec.name == "drivers":
+            tests.append(("rating", "CAST(rating AS STRING)", "rating IS NOT NULL AND (rating < 1 OR rating > 5)"))
+        if not tests:
+            continue
+        cases = ", ".join(f"CASE WHEN {cond} THEN named_struct('column_name', '{column}', 'value', {value}) END"
+                          for column, value, cond in tests)
+        parts.append(t[spec.name]
+                     .selectExpr(f"`{spec.key}` AS key", f"explode(array_compact(array({cases}))) AS v")
+                     .selectExpr(f"'{spec.name}' AS table_name", "v.column_name", "v.value", "key"))
     return _union(parts)
 
 
