@@ -61,14 +61,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     On a cluster ``spark.checkpoint.dir`` names a folder every executor can reach; it is
-    read from the session and used as is. Only when it is unset (local runs, tests) is a
-    fresh local folder made and set.
+    read from the session and used as is, and a cluster session without it is refused.
+    Only a local session without it (local runs, tests) gets a fresh local folder.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach "
+                               "(checkpoints and job scratch data are written there)")
         configured = tempfile.mkdtemp(prefix="haulage-ckpt-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
