@@ -176,6 +176,7 @@ def test_unknown_event_ids_are_rejected(spark):
 
 
 def _call(i, method, path, body=None, at=T0):
+    """An API call row; every body and address the tests pass in is made up for the test."""
     return dict(request_id=i, received_at=at + dt.timedelta(seconds=i), method=method, path=path, body=body)
 
 
@@ -192,6 +193,7 @@ def test_patches_apply_field_by_field_and_reject_empty(spark):
 
 
 def test_new_customers_claim_emails_first_come(spark):
+    # Made-up customer records and e-mail addresses.
     body = '{{"company_name": "C", "contact_person": "P", "phone": "1", "city": "X", "address": "A"{}}}'
     calls = [_call(1, "POST", "/api/customers", body.format("")),
              _call(2, "POST", "/api/customers", body.format("")),

@@ -20,6 +20,7 @@ def _rows(folder, sql):
 
 
 def _reject_constant(_):
+    """JSON reads NaN and Infinity by default; a strict body may not contain them."""
     raise ValueError("not JSON")
 
 
