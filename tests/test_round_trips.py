@@ -55,3 +55,17 @@ def test_reports_run_on_tables_read_from_the_database(spark, sf001):
     database.write_database_tables({"freight_orders": t.freight_orders}, url)
     from_db = database.read_database_tables(spark, url, num_partitions=4, tables=("freight_orders",))
     assert as_multiset(orders.monthly_revenue(from_db).collect()) == as_multiset(orders.monthly_revenue(t).collect())
+
+
+def test_partitioned_sorted_write_reads_back(spark, sf001, workdir):
+    from pyspark.sql import functions as F
+
+    from haulage.sources.sinks import write_table
+    orders = read_tables(spark, sf001).freight_orders.withColumn("order_month", F.trunc("order_date", "month"))
+    path = os.path.join(workdir, "orders_by_month")
+    write_table(orders, path, partition_by=["order_month"], sort_within=["order_id"])
+    assert any(name.startswith("order_month=") for name in os.listdir(path))
+    back = spark.read.parquet(path)
+    assert as_multiset(back.select(*orders.columns).collect()) == as_multiset(orders.collect())
+    pruned = back.where(F.col("order_month") == F.lit("2024-01-01").cast("date"))
+    assert "PartitionFilters: [isnotnull(order_month" in pruned._jdf.queryExecution().executedPlan().toString()
