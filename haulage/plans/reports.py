@@ -191,3 +191,8 @@ def route_profitability(spark: SparkSession, folder: str) -> DataFrame:
 def license_compliance(spark: SparkSession, folder: str) -> DataFrame:
     """Trips departed after the driver's licence expired, per driver."""
     return drivers.license_compliance(read_tables(spark, folder))
+
+
+def delivery_quality_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery outcomes, attempts and signatures per recipient city."""
+    return shipments.delivery_quality_by_city(read_tables(spark, folder))
