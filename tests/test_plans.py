@@ -28,3 +28,9 @@ def test_filters_and_pruning_reach_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(order_date), GreaterThanOrEqual(order_date,2024-07-01)" in plan
     scan = [line for line in plan.splitlines() if "freight_orders.parquet" in line][0]
     assert "description" not in scan and "notes" not in scan
+
+
+def test_hot_keys_are_partially_aggregated_before_the_shuffle(spark, sf001):
+    plan = _plan(reports.route_reliability(spark, sf001))
+    exchange = plan.index("Exchange hashpartitioning(route_id")
+    assert "partial_count" in plan[exchange:]
