@@ -108,7 +108,7 @@ def _measure(page: Page) -> None:
                 node.chars += len(" ".join(part.split()))
             elif not part.skipped:
                 node.chars += part.chars
-                node.tags += part.tags + 1
+                node.tags += part.tags + (part.tag == "a" or part.tag not in INLINE and part.tag not in VOID)
                 node.link_chars += part.link_chars
                 node.link_tags += part.link_tags
         if node.tag == "a":
@@ -128,9 +128,11 @@ def main_text(html: str | None) -> str:
     Null, empty and textless pages give an empty text."""
     page = Page(html or "")
     _measure(page)
-    sums = [(sum(part.density for part in node.parts if isinstance(part, Node)) + (
-        node.density if any(isinstance(part, str) and part.strip() for part in node.parts) else 0), -n, node)
-        for n, node in enumerate(page.nodes) if not node.skipped]
+    sums = []
+    for n, node in enumerate(page.nodes):
+        if not node.skipped and node.tag not in INLINE:
+            blocks = [part.density for part in node.parts if isinstance(part, Node) and part.tag not in INLINE and part.chars]
+            sums.append((sum(blocks) if blocks else node.density, -n, node))  # of equals, the outermost
     best = max(sums, key=lambda x: x[:2])[2]
     way, node = [best], best
     while node.parent:
