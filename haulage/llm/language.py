@@ -94,6 +94,8 @@ class LanguageModel:
 def train(samples: dict[str, list[str]], depth: int = DEPTH, fewest: int = FEWEST) -> LanguageModel:
     """Build the trees from texts per language, level by level."""
     languages = sorted(lang for lang, texts in samples.items() if texts)
+    if not languages:
+        return LanguageModel([], np.zeros(256, np.int32), [], [], [])
     raw = [[_bytes(text) for text in samples[lang]] for lang in languages]
     seen = np.zeros(256, bool)
     for texts in raw:

@@ -240,7 +240,7 @@ def frequent_words(docs: DataFrame, vocabulary: str, text_col: str = "text", lim
             found = Counter()
             for text in batch["text"]:
                 found.update(words(text))
-            yield pd.DataFrame({"word": list(found.keys()), "n": list(found.values())})
+            yield pd.DataFrame({"word": pd.Series(list(found), dtype=object), "n": pd.Series(list(found.values()), dtype="int64")})
 
     counts = docs.select(F.col(text_col).alias("text")).mapInPandas(count, "word string, n long")
     return (counts.where(F.octet_length("word") <= LONGEST_WORD)
@@ -277,7 +277,8 @@ def encode_texts(docs: DataFrame, vocabulary: str, lexicon: str, id_col: str = "
                     out["decoded"] = [hashlib.sha256(text.encode()).hexdigest() for text in decoded]
                 else:
                     out["ids"], out["decoded"] = found, decoded
-                yield pd.DataFrame(out)
+                yield pd.DataFrame({name: pd.Series(list(column), dtype="Int64" if name == "doc_id" else None if
+                                                    name == "n_tokens" else object) for name, column in out.items()})
 
     kind = "string" if digests_only else "array<int>"
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInPandas(

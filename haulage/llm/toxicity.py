@@ -52,6 +52,9 @@ class Compressor:
     """Compressed lengths of windows, given text that came before them."""
 
     def __init__(self, before: bytes):
+        # A block that hardly shrinks is stored as it is, which would hide small savings.
+        # Every window therefore follows a run that the dictionary ends with.
+        self._lead = before[-32:]
         settings = zstandard.ZstdCompressionParameters(
             window_log=17, hash_log=15, chain_log=16, search_log=6, min_match=4, strategy=zstandard.STRATEGY_LAZY2,
             format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=False, write_dict_id=False)
@@ -60,7 +63,7 @@ class Compressor:
         self._compress = zstandard.ZstdCompressor(compression_params=settings, dict_data=known).compress
 
     def lengths(self, windows: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(len, map(self._compress, windows)), np.int64, len(windows))
+        return np.fromiter(map(len, map(self._compress, map(self._lead.__add__, windows))), np.int64, len(windows))
 
 
 def _marks(texts: list[str]) -> Counter:
