@@ -93,9 +93,12 @@ def route_edges(t: Tables) -> DataFrame:
             .select("src", "dst", "km", F.col("_b.hours").alias("hours"), F.col("_b.route_id").alias("route_id")))
 
 
-def plan_routes(t: Tables, max_rounds: int = 64) -> DataFrame:
+def plan_routes(t: Tables) -> DataFrame:
     """Shortest route chain by distance between every connected pair of cities:
-    ``from_city, to_city, legs, total_km, total_hours, path, route_ids``."""
+    ``from_city, to_city, legs, total_km, total_hours, path, route_ids``.
+
+    Chains grow by a leg a round until no pair gets a shorter one; distances are positive,
+    so that ends after as many rounds as the longest shortest chain has legs."""
     edges = route_edges(t).checkpoint()
     best = edges.select("src", "dst", "km", "hours", F.lit(1).alias("legs"),
                         F.array("src", "dst").alias("path"), F.array("route_id").alias("route_ids"))
@@ -103,7 +106,7 @@ def plan_routes(t: Tables, max_rounds: int = 64) -> DataFrame:
     frontier = best
     step = edges.select(F.col("src").alias("via"), F.col("dst").alias("next"), F.col("km").alias("leg_km"),
                         F.col("hours").alias("leg_hours"), F.col("route_id").alias("leg_route"))
-    for _ in range(max_rounds):
+    while True:
         grown = (frontier.join(step, frontier.dst == step.via, "inner")
                  .where((F.col("next") != F.col("src")) & ~F.array_contains("path", F.col("next")))
                  .select("src", F.col("next").alias("dst"), (F.col("km") + F.col("leg_km")).alias("km"),

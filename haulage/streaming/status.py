@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -55,8 +56,10 @@ def _changes_writer(state_dir: str, then=None):
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except Exception:  # the folder does not exist yet
-        return None
+    except AnalysisException as missing:
+        if missing.getCondition() == "PATH_NOT_FOUND":  # nothing has been written yet
+            return None
+        raise
 
 
 def latest_changes(spark: SparkSession, state_dir: str, key: str, up_to_batch: int | None = None) -> DataFrame | None:
@@ -108,7 +111,8 @@ def start_shipment_status(spark: SparkSession, events_path: str, shipments: Data
     # their key column for each micro-batch (pruned to that one column).
     known = shipments.select("shipment_id").withColumn("_known", F.lit(True))
     unknown = (shipment_events.join(known, "shipment_id", "left").where(F.col("_known").isNull())
-               .select("seq", "ts", "shipment_id", "status", F.array(F.lit("not_found")).alias("reasons")))
+               .select("seq", "ts", "shipment_id", "status", F.array(F.lit("not_found")).alias("reasons"))
+               .dropDuplicates(["seq"]))  # a repeated event is one reject; few are unknown, so state stays small
 
     def trigger(writer):
         if processing_time:

@@ -49,7 +49,7 @@ def test_shipment_stream_survives_restart(spark, sf001, workdir):
     batches = spark.read.parquet(os.path.join(state, "changes")).select("batch_id").distinct().count()
     assert batches >= 5
     rejects = spark.read.parquet(os.path.join(state, "rejects"))
-    assert rejects.select("seq").distinct().count() == apply_shipment_status(t).rejects.count()
+    assert rejects.count() == apply_shipment_status(t).rejects.count()
 
 
 def test_order_kpi_stream_matches_batch(spark, sf001, workdir):
