@@ -34,6 +34,31 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
+def hash_sample(rows: DataFrame, id_col: str, kind_col: str, most: dict | int) -> DataFrame:
+    """Of each kind at most so many rows, the first in the order of a hash of their ids.
+
+    A first pass counts the rows per leading zeros of the hash, so that only about twice
+    as many rows as wanted are sorted, however many there are."""
+    place = F.shiftrightunsigned(F.xxhash64(id_col), 1)
+    rows = rows.withColumn("_place", place).withColumn("_zeros", 63 - F.length(F.bin("_place")))
+    counted: dict = {}
+    for kind, zeros, n in rows.groupBy(kind_col, "_zeros").count().orderBy(F.desc("_zeros")).collect():
+        counted.setdefault(kind, []).append((zeros, n))
+    usable = F.lit(False)
+    for kind, counts in counted.items():
+        limit, total = most[kind] if isinstance(most, dict) else most, 0
+        for zeros, n in counts:
+            total += n
+            if total >= limit:
+                break
+        usable |= (F.col(kind_col) == F.lit(kind)) & (F.col("_zeros") >= zeros) & (F.lit(limit) > 0)
+    order = Window.partitionBy(kind_col).orderBy("_place", id_col)
+    limits = F.lit(most) if not isinstance(most, dict) else F.coalesce(
+        *(F.when(F.col(kind_col) == F.lit(kind), F.lit(limit)) for kind, limit in most.items()))
+    return rows.where(usable).withColumn("_row", F.row_number().over(order)).where(F.col("_row") <= limits).drop(
+        "_place", "_zeros", "_row")
+
+
 def _bytes(text: str) -> np.ndarray:
     """Lower-cased UTF-8 with a space at either end."""
     return np.frombuffer(f" {text.lower()} ".encode(), np.uint8)
@@ -149,8 +174,7 @@ def train_on(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", la
     usable = docs.select(F.col(id_col).alias("id"), F.substring(text_col, 1, bytes_per_text).alias("text"),
                          F.col(lang_col).alias("lang"))
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & ~held_out(F.col("id")))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    sample = usable.withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts_per_language)
+    sample = hash_sample(usable, "id", "lang", texts_per_language)
     texts: dict[str, list[str]] = {}
     for row in sample.select("lang", "text").collect():
         texts.setdefault(row.lang, []).append(row.text)

@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulage.llm.language import held_out
+from haulage.llm.language import hash_sample, held_out
 
 #: Labelled texts of each kind, and characters of each, that the model learns from at most.
 TOXIC_TEXTS, ORDINARY_TEXTS, TEXT_CHARS = 3000, 5000, 8192
@@ -170,12 +170,11 @@ def train_on(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     """Train on a bounded sample of labelled texts: of each kind, the first in the order of
     a hash of their ids, never one that is held out."""
     known = labels.where(~held_out(F.col(id_col)) & F.col(label_col).isNotNull()).select(
-        F.col(id_col).alias("id"), (F.col(label_col) == 1).alias("toxic"), F.xxhash64(id_col).alias("place"))
-    chosen = known.where("toxic").orderBy("place", "id").limit(TOXIC_TEXTS).unionByName(
-        known.where("not toxic").orderBy("place", "id").limit(ORDINARY_TEXTS))
+        F.col(id_col).alias("id"), (F.col(label_col) == 1).alias("toxic"))
+    chosen = hash_sample(known, "id", "toxic", {True: TOXIC_TEXTS, False: ORDINARY_TEXTS})
     texts = docs.select(F.col(id_col).alias("id"), F.substring(text_col, 1, TEXT_CHARS).alias("text"))
     # at most TOXIC_TEXTS + ORDINARY_TEXTS rows of an id and a flag
-    rows = texts.join(F.broadcast(chosen), "id").orderBy("place", "id").select("text", "toxic").collect()
+    rows = texts.join(F.broadcast(chosen), "id").orderBy(F.xxhash64("id"), "id", "text").select("text", "toxic").collect()
     return train([r.text for r in rows if r.toxic and r.text], [r.text for r in rows if not r.toxic and r.text])
 
 
