@@ -1,19 +1,25 @@
 """Toxic texts, found by how well they compress.
 
-Two zstandard dictionaries are trained: one on ordinary text, one on the passages that set
-toxic texts apart. A text is cut into windows of a few words, and each window is compressed
-with the ordinary dictionary alone and with both. Windows of clean text gain nothing from
-the second dictionary; the bytes that the others save add up to the text's evidence, which
-a logistic curve, fitted on texts whose passages the dictionary has not seen, turns into a
-score.
+zstandard dictionaries are trained on ordinary text and on the strings that set toxic texts
+apart, sure ones and suspicious ones. A text's windows are its words. Each is compressed with
+the ordinary dictionary and with each of the toxic ones; words of clean texts gain nothing
+from these, and the bytes that the others save add up to the text's evidence. A logistic
+curve, fitted on texts that the dictionaries have not seen, turns it into a score.
+
+A word is a few bytes long, less than a compressor needs to show a gain. It is therefore
+written wide before it is compressed: every string of MARK_CHARS letters in it as an
+eight-byte digest, so that one shared string saves several bytes and a shorter one none.
 """
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -25,17 +31,32 @@ from haulage.llm.language import hash_sample, held_out
 
 #: Labelled texts of each kind, and characters of each, that the model learns from at most.
 TOXIC_TEXTS, ORDINARY_TEXTS, TEXT_CHARS = 3000, 5000, 8192
-WINDOW_WORDS = 6
-ORDINARY_BYTES, TOXIC_BYTES = 32 << 10, 24 << 10
+ORDINARY_BYTES, TOXIC_BYTES = 64 << 10, 32 << 10
 #: A window's saving below this many bytes is noise.
-LEAST_SAVING = 2
-#: Length of the strings by which passages of toxic texts are told from ordinary ones.
+LEAST_SAVING = 3
+#: Length of the strings by which toxic texts are told from ordinary ones.
 MARK_CHARS = 5
+#: How many times as common a string is in toxic texts: sure signs, then suspicious ones.
+TIMES_AS_COMMON = (30, 4)
+#: Windows are words; what has no spaces is cut into pieces of this many characters.
+WINDOWS = re.compile(r"\w{1,32}")
+#: Words whose savings one Python process keeps; later ones are compressed each time.
+KEPT_WORDS = 500_000
 
 
-def _windows(text: str | None, words: int = WINDOW_WORDS) -> list[bytes]:
-    found = (text or "").lower().split()
-    return [f" {' '.join(found[at:at + words])} ".encode() for at in range(0, len(found), words)]
+def _strings(word: str) -> list[str]:
+    """The overlapping strings of MARK_CHARS characters of a word between spaces."""
+    word = f" {word} "
+    return [word[at:at + MARK_CHARS] for at in range(max(1, len(word) - MARK_CHARS + 1))]
+
+
+@lru_cache(maxsize=1 << 18)
+def _digest(string: str) -> bytes:
+    return blake2b(string.encode("utf-8", "replace"), digest_size=8).digest()
+
+
+def _wide(strings: list[str]) -> bytes:
+    return b"".join(map(_digest, strings))
 
 
 def _dictionary(samples: list[bytes], size: int) -> bytes:
@@ -56,7 +77,7 @@ class Compressor:
         # Every window therefore follows a run that the dictionary ends with.
         self._lead = before[-32:]
         settings = zstandard.ZstdCompressionParameters(
-            window_log=17, hash_log=15, chain_log=16, search_log=6, min_match=4, strategy=zstandard.STRATEGY_LAZY2,
+            window_log=17, hash_log=17, chain_log=17, search_log=6, min_match=4, strategy=zstandard.STRATEGY_GREEDY,
             format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_content_size=False, write_dict_id=False)
         known = zstandard.ZstdCompressionDict(before or bytes(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         known.precompute_compress(compression_params=settings)
@@ -70,8 +91,7 @@ def _marks(texts: list[str]) -> Counter:
     """In how many texts each string of MARK_CHARS characters within a word occurs."""
     found = Counter()
     for text in texts:
-        found.update({w[at:at + MARK_CHARS] for word in set(text.lower().split())
-                      for w in (f" {word.strip('.,!?')} ",) for at in range(len(w) - MARK_CHARS + 1)})
+        found.update({s for word in set(WINDOWS.findall(text.lower())) for s in _strings(word)})
     return found
 
 
@@ -89,49 +109,70 @@ def distinct_texts(texts: list[str]) -> list[str]:
 
 
 def toxic_passages(toxic: list[str], ordinary: list[str]) -> list[bytes]:
-    """Parts of words that recur in toxic texts and hardly in ordinary ones, the most
-    frequent last, where a compressor reaches them at the lowest price."""
+    """Per entry of TIMES_AS_COMMON, the runs of strings within words that are so much more
+    common in toxic texts than in ordinary ones, written wide, the most frequent last, where
+    a compressor reaches them at the lowest price."""
     bad, good = _marks(toxic), _marks(ordinary)
-    least = max(2, len(toxic) // 400)
     share = len(ordinary) / max(1, len(toxic))
-    marks = {m for m, n in bad.items() if n >= least and n * share > 30 * (good[m] + 0.3)}
-    passages = Counter()
-    for text in toxic:
-        for word in {word.strip(".,!?") for word in text.lower().split()}:
-            word = f" {word} "
-            at = [at for at in range(len(word) - MARK_CHARS + 1) if word[at:at + MARK_CHARS] in marks]
-            if at:  # from the first mark to the last, and a letter or two left over at an end
-                start, end = at[0], at[-1] + MARK_CHARS
-                passages[word[start if start > 2 else 0:end if end < len(word) - 2 else len(word)]] += 1
-    return [p.encode() for p, _ in sorted(passages.items(), key=lambda x: (x[1], x[0]))]
+    # two standard errors are taken off, so that what a few texts share by chance is no sign
+    times = {s: (n - 2 * n ** 0.5) * share / (good[s] + 0.3) for s, n in bad.items()}
+    words = Counter(word for text in toxic for word in set(WINDOWS.findall(text.lower())))
+    found, above = [], float("inf")
+    for bound in TIMES_AS_COMMON:
+        runs = Counter()
+        for word, n in words.items():
+            run: list[str] = []
+            for string in [*_strings(word), ""]:
+                if bound < times.get(string, 0) <= above:
+                    run.append(string)
+                elif run:
+                    runs[tuple(run)] += n
+                    run = []
+        found.append(b"".join(_wide(run) for run, _ in sorted(runs.items(), key=lambda x: (x[1], x[0])))[-TOXIC_BYTES:])
+        above = bound
+    return found
 
 
 @dataclass
 class ToxicityModel:
     ordinary: bytes
-    toxic: bytes
-    curve: tuple[float, float, float] = (0.0, 0.0, -3.0)  # of savings, windows and neither
+    toxic: list[bytes]
+    curve: tuple[float, ...] = (0.0, 0.0, 0.0, -3.0)  # of savings per dictionary, windows and neither
 
     def __post_init__(self):
-        self._known = None
+        self._compressors, self._kept = None, {}
 
     def __getstate__(self) -> dict:
-        return {**self.__dict__, "_known": None}
+        return {**self.__dict__, "_compressors": None, "_kept": {}}
+
+    def _savings(self, words: list[str]) -> np.ndarray:
+        """Bytes that each toxic dictionary saves on each word."""
+        if self._compressors is None:
+            # both as long, so that ordinary text is found at the same distances
+            first, last = self.ordinary[:-32], self.ordinary[-32:]
+            self._compressors = [(Compressor(first + bytes(len(toxic)) + last), Compressor(first + toxic + last))
+                                 for toxic in self.toxic]
+        wide = [_wide(_strings(word)) for word in words]
+        saved = np.stack([without.lengths(wide) - given.lengths(wide) for without, given in self._compressors], 1)
+        return np.where(saved < LEAST_SAVING, 0, saved)
 
     def evidence(self, texts: list[str | None]) -> np.ndarray:
-        """Per text, logarithms of the bytes that the toxic dictionary saves over all its
+        """Per text, logarithms of the bytes that each toxic dictionary saves over all its
         windows and of their number, and a constant."""
-        if self._known is None:
-            # as long as the other, so that ordinary text is found at the same distances
-            self._known = Compressor(bytes(len(self.toxic)) + self.ordinary), Compressor(self.toxic + self.ordinary)
-        cut = [_windows(text) for text in texts]
-        flat = [window for windows in cut for window in windows]
-        saved = self._known[0].lengths(flat) - self._known[1].lengths(flat)
-        saved[saved < LEAST_SAVING] = 0
-        total = np.concatenate([[0], np.cumsum(saved)])
-        sizes = np.array([len(windows) for windows in cut], np.int64)
-        ends = np.cumsum(sizes)
-        return np.stack([np.log1p(total[ends] - total[ends - sizes]), np.log1p(sizes), np.ones(len(cut))], 1)
+        found = np.ones((len(texts), len(self.toxic) + 2))
+        for row, text in enumerate(texts):
+            words = Counter(WINDOWS.findall((text or "").lower()))
+            new = [word for word in words if word not in self._kept]
+            savings = dict(zip(new, self._savings(new).tolist())) if new else {}
+            total = np.zeros(len(self.toxic))
+            for word, n in words.items():
+                saved = savings.get(word) or self._kept[word]
+                if any(saved):
+                    total += n * np.array(saved)
+            if len(self._kept) < KEPT_WORDS:
+                self._kept.update(savings)
+            found[row, :-1] = np.log1p([*total, words.total()])
+        return found
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         return 1 / (1 + np.exp(-self.evidence(texts) @ np.array(self.curve)))
@@ -152,17 +193,17 @@ def _fit_curve(x: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 def train(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
     """Train the dictionaries and the curve. Without texts of either kind, all scores are low."""
     if not toxic or not ordinary:
-        return ToxicityModel(b"", b"")
+        return ToxicityModel(b"", [b""] * len(TIMES_AS_COMMON))
     toxic, ordinary = distinct_texts(toxic), distinct_texts(ordinary)
-    windows = _dictionary([w for text in ordinary for w in _windows(text)], ORDINARY_BYTES)
+    known = _dictionary([_wide(_strings(word)) for text in ordinary for word in WINDOWS.findall(text.lower())[:200]],
+                        ORDINARY_BYTES)
     measured = []
     for part in (0, 1):  # each half is measured with what the other half taught
-        learnt = toxic_passages(toxic[part::2], ordinary[part::2])
-        half = ToxicityModel(windows, b"".join(learnt)[-TOXIC_BYTES:])
+        half = ToxicityModel(known, toxic_passages(toxic[part::2], ordinary[part::2]))
         measured += [(half.evidence(toxic[1 - part::2]), True), (half.evidence(ordinary[1 - part::2]), False)]
     curve = _fit_curve(np.concatenate([x for x, _ in measured]),
                        np.concatenate([np.full(len(x), kind) for x, kind in measured]))
-    return ToxicityModel(windows, b"".join(toxic_passages(toxic, ordinary))[-TOXIC_BYTES:], tuple(curve))
+    return ToxicityModel(known, toxic_passages(toxic, ordinary), tuple(map(float, curve)))
 
 
 def train_on(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
