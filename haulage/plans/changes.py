@@ -1,9 +1,9 @@
 """Change jobs: apply events or API calls to the snapshot in ``folder``.
 
-Each job returns the per-key report. Given ``out_dir`` it first writes the next state of
-every changed table (``<out_dir>/<table>.parquet``) and the rejected inputs
-(``<out_dir>/rejects.parquet``), and returns the report read back from the written
-tables, so the report is computed from exactly what was stored.
+Each job writes the next state of every changed table (``<out_dir>/<table>.parquet``),
+the rejected inputs (``<out_dir>/rejects.parquet``) and the per-key report
+(``<out_dir>/report.parquet``), and returns the report as stored. Without ``out_dir`` they go
+to a new folder under the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -14,14 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulage.operators import changes, events, inserts
 from haulage.operators.events import ChangeResult
+from haulage.session import ensure_checkpoint_dir, scratch_path
 from haulage.sources.sinks import write_table, write_tables
 from haulage.sources.tables import read_tables
 
 
 def materialize(result: ChangeResult, out_dir: str | None) -> DataFrame:
-    """Write a change result when ``out_dir`` is given; return its report."""
-    if out_dir is None:
-        return result.changes
+    """Write a change result and return its report."""
+    out_dir = out_dir or scratch_path(result.changes.sparkSession, "changes")
     write_tables(result.tables, out_dir)
     write_table(result.rejects, os.path.join(out_dir, "rejects.parquet"))
     report_path = os.path.join(out_dir, "report.parquet")
@@ -71,13 +71,11 @@ def set_driver_availability(spark: SparkSession, folder: str, out_dir: str | Non
 
 def delete_rows_cascade(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Hard deletes with cascade, restrict and not-found outcomes."""
-    from haulage.session import ensure_checkpoint_dir
     ensure_checkpoint_dir(spark)
     return materialize(changes.delete_rows_cascade(read_tables(spark, folder)), out_dir)
 
 
 def _inserted(spark: SparkSession, folder: str, out_dir: str | None, op) -> DataFrame:
-    from haulage.session import ensure_checkpoint_dir
     ensure_checkpoint_dir(spark)
     return materialize(op(read_tables(spark, folder)), out_dir)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from haulage.operators import quality
+from haulage.session import scratch_path
+from haulage.sources.sinks import write_table, write_tables
 from haulage.sources.tables import read_tables
 
 
@@ -34,21 +36,18 @@ def check_domains(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def data_quality_audit(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Every integrity rule and domain warning in one table; written to ``out_dir`` when given."""
-    audit = quality.data_quality_audit(read_tables(spark, folder))
-    if out_dir is None:
-        return audit
-    audit.write.mode("overwrite").parquet(out_dir)
+    """Every integrity rule and domain warning in one table, written to ``out_dir``
+    (a new scratch folder by default) and read back."""
+    out_dir = out_dir or scratch_path(spark, "audit")
+    write_table(quality.data_quality_audit(read_tables(spark, folder)), out_dir)
     return spark.read.parquet(out_dir)
 
 
 def normalize_labels(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Stored and normalized label counts; with ``out_dir`` the three labelled tables
-    are written there with labels replaced."""
+    """Stored and normalized label counts; the three labelled tables are written to
+    ``out_dir`` (a new scratch folder by default) with labels replaced."""
     t = read_tables(spark, folder)
-    if out_dir is not None:
-        from haulage.sources.sinks import write_tables
-        write_tables(quality.normalized_tables(t), out_dir)
+    write_tables(quality.normalized_tables(t), out_dir or scratch_path(spark, "labels"))
     return quality.normalize_labels(t)
 
 

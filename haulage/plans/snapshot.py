@@ -129,7 +129,9 @@ REPORTS = {
     "driver_scorecard": drivers.driver_scorecard, "driver_completion": drivers.driver_completion,
     "driver_activity": drivers.driver_activity, "driver_trip_counts": drivers.driver_trip_counts,
     "driver_active_trips": drivers.driver_active_trips, "driver_rating_board": drivers.driver_rating_board,
-    "license_expiry_watch": drivers.license_expiry_watch,
+    "license_expiry_watch": drivers.license_expiry_watch, "license_compliance": drivers.license_compliance,
+    "on_time_performance": shipments.on_time_performance, "route_profitability": shipments.route_profitability,
+    "delivery_quality_by_city": shipments.delivery_quality_by_city,
     "vehicle_utilization": fleet.vehicle_utilization, "maintenance_due": fleet.maintenance_due,
     "warehouse_fill_level": fleet.warehouse_fill_level, "warehouse_occupancy": fleet.warehouse_occupancy,
     "shipment_dashboard": dashboards.shipment_dashboard, "delivery_dashboard": dashboards.delivery_dashboard,

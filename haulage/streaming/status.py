@@ -28,6 +28,7 @@ from haulage.functions.labels import DELIVERED, IN_TRANSIT, normalize_status
 from haulage.operators.events import apply_folded_shipments, fold_order_events, fold_shipment_events
 from haulage.operators.orders import order_statistics
 from haulage.sources.schemas import STATUS_EVENTS_SCHEMA
+from haulage.sources.sinks import write_table
 from haulage.sources.tables import Tables, tables_from_frames
 
 
@@ -128,14 +129,18 @@ def start_shipment_status(spark: SparkSession, events_path: str, shipments: Data
     return [q_state, q_rejects]
 
 
-def current_shipment_status(spark: SparkSession, state_dir: str, shipments: DataFrame) -> DataFrame:
-    """Current status, departure and arrival per known shipment with events."""
+def _shipments_as_of_now(spark: SparkSession, state_dir: str, shipments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The report per known shipment with events, and the whole shipments table."""
     latest = latest_changes(spark, state_dir, "shipment_id")
     if latest is None:
         latest = spark.createDataFrame([], "shipment_id bigint, status string, updated_at timestamp_ntz, "
                                            "departed timestamp_ntz, arrived timestamp_ntz")
-    report, _ = apply_folded_shipments(shipments, latest)
-    return report
+    return apply_folded_shipments(shipments, latest)
+
+
+def current_shipment_status(spark: SparkSession, state_dir: str, shipments: DataFrame) -> DataFrame:
+    """Current status, departure and arrival per known shipment with events."""
+    return _shipments_as_of_now(spark, state_dir, shipments)[0]
 
 
 def run_to_end(queries: list[StreamingQuery]) -> None:
@@ -226,11 +231,17 @@ def current_order_statistics(spark: SparkSession, state_dir: str, orders: DataFr
 
 
 def stream_shipment_status(t: Tables, folder: str, state_dir: str) -> DataFrame:
-    """Consume the whole feed (available-now trigger) and return the current state."""
+    """Consume the whole feed (available-now trigger), write the shipments table as it then
+    stands to ``<state>/shipments.parquet`` and return the current state."""
     run_to_end(start_shipment_status(t.spark, feed_path(folder, "status_events"), t.shipments, state_dir))
-    return current_shipment_status(t.spark, state_dir, t.shipments)
+    report, table = _shipments_as_of_now(t.spark, state_dir, t.shipments)
+    write_table(table, os.path.join(state_dir, "shipments.parquet"))
+    return report
 
 
 def stream_order_kpis(t: Tables, folder: str, state_dir: str) -> DataFrame:
+    """Consume the whole feed, write the orders table as it then stands to
+    ``<state>/freight_orders.parquet`` and return the current statistics."""
     run_to_end([start_order_kpis(t.spark, feed_path(folder, "status_events"), t.freight_orders, state_dir)])
+    write_table(orders_as_of(t.spark, state_dir, t.freight_orders), os.path.join(state_dir, "freight_orders.parquet"))
     return current_order_statistics(t.spark, state_dir, t.freight_orders)
