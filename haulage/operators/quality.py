@@ -122,11 +122,12 @@ def check_foreign_keys(t: Tables) -> DataFrame:
     the shuffle), and only the rows naming a missing value are picked out afterwards."""
     refs = []
     for spec in OPERATIONAL:
-        for column, parent in spec.references:
-            refs.append(t[spec.name].where(F.col(column).isNotNull())
-                        .select(F.lit(spec.name).alias("table_name"), F.lit(column).alias("column_name"),
-                                F.lit(parent).alias("parent"), F.col(column).alias("value"),
-                                F.col(spec.key).alias("key")))
+        if spec.references:  # one pass over the table for all its references
+            named = [F.struct(F.lit(column).alias("column_name"), F.lit(parent).alias("parent"), F.col(column).alias("value"))
+                     for column, parent in spec.references]
+            refs.append(t[spec.name].select(F.col(spec.key).alias("key"), F.explode(F.array(*named)).alias("ref"))
+                        .where("ref.value IS NOT NULL")
+                        .select(F.lit(spec.name).alias("table_name"), "ref.column_name", "ref.parent", "ref.value", "key"))
     parents = sorted({parent for spec in OPERATIONAL for _, parent in spec.references})
     keys = _union([t[p].select(F.lit(p).alias("parent"), F.col(SPECS[p].key).alias("value")) for p in parents])
     stacked = _union(refs)
