@@ -4,7 +4,9 @@ Every element's density is its characters per tag, lowered by the share of them
 links. The element whose children's densities have the largest sum holds the main text.
 Elements beside the way from the body to it are text too if they are at least as dense as
 the thinnest element on that way, which keeps articles that come in several parts.
-Elements that are never text, by tag or by what their class or id calls them, do not count.
+Elements that are never text, by tag or by what their class or id calls them, do not count,
+nor does anything in them. A class can also tell what stands beside the article in a wrapper
+around both; what holds the article or main element is therefore not judged by its class.
 """
 
 from __future__ import annotations
@@ -35,10 +37,10 @@ ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td"
 
 
 class Node:
-    __slots__ = ("tag", "parts", "parent", "skipped", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parts", "parent", "skipped", "named", "chars", "tags", "link_chars", "link_tags", "density")
 
-    def __init__(self, tag: str, parent: Node | None, skipped: bool):
-        self.tag, self.parent, self.skipped = tag, parent, skipped
+    def __init__(self, tag: str, parent: Node | None, skipped: bool, named: bool = False):
+        self.tag, self.parent, self.skipped, self.named = tag, parent, skipped, named
         self.parts: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
@@ -53,6 +55,7 @@ class Page(HTMLParser):
         self.nodes = [self.root]  # parents before their children
         self.feed(html)
         self.close()
+        self._skip_surroundings()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in ("html", "body"):
@@ -60,9 +63,9 @@ class Page(HTMLParser):
         if tag not in INLINE and tag not in VOID:
             self._end("p" if tag not in ENDS else None, *ENDS.get(tag, ()))
         named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-        skipped = (tag in SKIPPED or not SURROUNDS.isdisjoint(re.split(r"[^a-z]+", named))
-                   or tag == "header" and not self._inside("article", "main"))
-        node = Node(tag, self.at, skipped or any(name == "hidden" for name, _ in attrs))
+        skipped = (self.at.skipped or tag in SKIPPED or tag == "header" and not self._inside("article", "main")
+                   or any(name == "hidden" for name, _ in attrs))
+        node = Node(tag, self.at, skipped, not SURROUNDS.isdisjoint(re.split(r"[^a-z]+", named)))
         self.at.parts.append(node)
         self.nodes.append(node)
         if tag not in VOID:
@@ -83,6 +86,20 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.at.parts.append(data)
 
+    def _skip_surroundings(self) -> None:
+        """Skip what is named as surrounding the article, with all that it holds."""
+        for tag in ("main", "article"):
+            found = [node for node in self.nodes if node.tag == tag and not node.skipped and not node.named]
+            if found and all(any(above.named for above in _way_up(node)) for node in found):
+                # comments can be article elements too: of several, only one that outweighs the rest is the article
+                held = {id(node): _characters(node) for node in found}
+                longest = max(found, key=lambda node: held[id(node)])
+                if len(found) == 1 or held[id(longest)] > _characters(self.root, named=False):
+                    for above in _way_up(longest):
+                        above.named = False
+        for node in self.nodes[1:]:
+            node.skipped = node.skipped or node.named or node.parent.skipped
+
     def _inside(self, *tags: str) -> bool:
         node = self.at
         while node and node.tag not in tags:
@@ -99,6 +116,25 @@ class Page(HTMLParser):
             node = node.parent
 
 
+def _way_up(node: Node) -> Iterator[Node]:
+    """The elements around one, from the inside out."""
+    while node.parent:
+        node = node.parent
+        yield node
+
+
+def _characters(top: Node, named: bool = True) -> int:
+    """Characters of text in an element, with or without those in elements named as surroundings."""
+    total, stack = 0, [top]
+    while stack:
+        for part in stack.pop().parts:
+            if isinstance(part, str):
+                total += len(" ".join(part.split()))
+            elif not part.skipped and (named or not part.named):
+                stack.append(part)
+    return total
+
+
 def _measure(page: Page) -> None:
     for node in reversed(page.nodes):
         if node.skipped:
@@ -134,12 +170,7 @@ def main_text(html: str | None) -> str:
             blocks = [part.density for part in node.parts if isinstance(part, Node) and part.tag not in INLINE and part.chars]
             sums.append((sum(blocks) if blocks else node.density, -n, node))  # of equals, the outermost
     best = max(sums, key=lambda x: x[:2])[2]
-    way, node = [best], best
-    while node.parent:
-        node = node.parent
-        way.append(node)
-    if any(node.skipped for node in way):  # inside something skipped
-        return ""
+    way = [best, *_way_up(best)]
     least, on_way = min(node.density for node in way), set(map(id, way))
     out: list[str] = []
 

@@ -148,3 +148,16 @@ def test_main_text():
             "<p>Second &amp; last, long enough to count.</article><section id=comments><p>Nice one!</p></section><footer>c</footer>")
     assert html_text.main_text(page) == "Title First bold part Second & last, long enough to count."
     assert [html_text.main_text(x) for x in (None, "", "<script>a</script>")] == ["", "", ""]
+
+
+def test_main_text_beside_many_comments():
+    # the article and its comments are made up for the test
+    article = " ".join(f"<p>{'A sentence of the article. ' * 11}</p>" for _ in range(3))
+    comments = "".join(f"<li><p>{'A remark by a reader. ' * 9}</p></li>" for _ in range(30))
+    want = " ".join(["A sentence of the article."] * 33)
+    for page in (f"<article>{article}</article><section id=comments><ol>{comments}</ol></section>",
+                 f"<div>{article}</div><section id=comments><ol>{comments}</ol></section>",
+                 f"<div class='layout with-sidebar'><article>{article}</article><div class=sidebar><p>More</p></div></div>",
+                 f"<div class='no-sidebar'><main><div class='has-comments'><article>{article}</article></div></main></div>",
+                 f"<article>{article}</article><div class=comments>{comments.replace('li>', 'article>')}</div>"):
+        assert html_text.main_text(f"<body>{page}</body>") == want
