@@ -161,3 +161,14 @@ def test_main_text_beside_many_comments():
                  f"<div class='no-sidebar'><main><div class='has-comments'><article>{article}</article></div></main></div>",
                  f"<article>{article}</article><div class=comments>{comments.replace('li>', 'article>')}</div>"):
         assert html_text.main_text(f"<body>{page}</body>") == want
+
+
+def test_one_changed_sentence_of_a_long_text_shows(docs):
+    said = [f"Sentence number {n} of the text." for n in range(1000)]
+    table = docs([" ".join(said)]).select(
+        fingerprints.digests(F.col("text")).alias("own"),
+        *(fingerprints.digests(F.lit(" ".join([*said[:at], "Changed.", *said[at + 1:]]))).alias(f"at{at}") for at in (3, 500, 998)))
+    own = fingerprints.with_fingerprint(table, "own", "print")
+    for at in (3, 500, 998):
+        row, = fingerprints.with_likeness(fingerprints.with_fingerprint(own, f"at{at}", "other"), "own", f"at{at}", "near").collect()
+        assert row.print != row.other and row.near == pytest.approx(999 / 1001)
