@@ -3,8 +3,9 @@
 zstandard dictionaries are trained on ordinary text and on the strings that set toxic texts
 apart, sure ones and suspicious ones. A text's windows are its words. Each is compressed with
 the ordinary dictionary and with each of the toxic ones; words of clean texts gain nothing
-from these, and the bytes that the others save add up to the text's evidence. A logistic
-curve, fitted on texts that the dictionaries have not seen, turns it into a score.
+from these, and the bytes that the others save per window are the text's evidence, so that
+chance savings do not add up over a long text. A logistic curve, fitted on
+texts that the dictionaries have not seen, turns it into a score.
 
 A word is a few bytes long, less than a compressor needs to show a gain. It is therefore
 written wide before it is compressed: every string of MARK_CHARS letters in it as an
@@ -20,6 +21,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from hashlib import blake2b
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -29,8 +31,8 @@ from pyspark.sql import functions as F
 
 from haulage.llm.language import hash_sample, held_out
 
-#: Labelled texts of each kind, and characters of each, that the model learns from at most.
-TOXIC_TEXTS, ORDINARY_TEXTS, TEXT_CHARS = 3000, 5000, 8192
+#: Labelled texts of each kind that the model learns from at most, each of them whole.
+TOXIC_TEXTS, ORDINARY_TEXTS = 3000, 5000
 ORDINARY_BYTES, TOXIC_BYTES = 64 << 10, 32 << 10
 #: A window's saving below this many bytes is noise.
 LEAST_SAVING = 3
@@ -40,6 +42,10 @@ MARK_CHARS = 5
 TIMES_AS_COMMON = (30, 4)
 #: Windows are words; what has no spaces is cut into pieces of this many characters.
 WINDOWS = re.compile(r"\w{1,32}")
+#: Savings are told per so many windows; a text with fewer counts as if it had them.
+PER_WINDOWS = 100
+#: Hashes of word pairs by which near copies are told.
+SKETCH = 16
 #: Words whose savings one Python process keeps; later ones are compressed each time.
 KEPT_WORDS = 500_000
 
@@ -97,14 +103,16 @@ def _marks(texts: list[str]) -> Counter:
 
 def distinct_texts(texts: list[str]) -> list[str]:
     """The texts without near copies of earlier ones, which would make chance words look
-    typical: a copy shares one of its four smallest hashes of word pairs."""
-    seen, kept = set(), []
+    typical: a copy shares most of its smallest hashes of word pairs with one other text."""
+    having, kept = {}, []
     for text in texts:
         words = text.lower().split()
-        hashes = sorted({zlib.crc32(" ".join(pair).encode()) for pair in zip(words, words[1:] + [""])})[:4]
-        if not seen.intersection(hashes):
+        hashes = sorted({zlib.crc32(" ".join(pair).encode()) for pair in zip(words, words[1:] + [""])})[:SKETCH]
+        shared = Counter(chain.from_iterable(having.get(x, ()) for x in hashes))
+        if 2 * max(shared.values(), default=0) <= len(hashes):
+            for x in hashes:
+                having.setdefault(x, []).append(len(kept))
             kept.append(text)
-        seen.update(hashes)
     return kept
 
 
@@ -137,7 +145,7 @@ def toxic_passages(toxic: list[str], ordinary: list[str]) -> list[bytes]:
 class ToxicityModel:
     ordinary: bytes
     toxic: list[bytes]
-    curve: tuple[float, ...] = (0.0, 0.0, 0.0, -3.0)  # of savings per dictionary, windows and neither
+    curve: tuple[float, ...] = (0.0, 0.0, -3.0)  # of savings per dictionary, and of neither
 
     def __post_init__(self):
         self._compressors, self._kept = None, {}
@@ -157,9 +165,9 @@ class ToxicityModel:
         return np.where(saved < LEAST_SAVING, 0, saved)
 
     def evidence(self, texts: list[str | None]) -> np.ndarray:
-        """Per text, logarithms of the bytes that each toxic dictionary saves over all its
-        windows and of their number, and a constant."""
-        found = np.ones((len(texts), len(self.toxic) + 2))
+        """Per text, logarithms of the bytes that each toxic dictionary saves per PER_WINDOWS
+        windows, and a constant."""
+        found = np.ones((len(texts), len(self.toxic) + 1))
         for row, text in enumerate(texts):
             words = Counter(WINDOWS.findall((text or "").lower()))
             new = [word for word in words if word not in self._kept]
@@ -171,7 +179,7 @@ class ToxicityModel:
                     total += n * np.array(saved)
             if len(self._kept) < KEPT_WORDS:
                 self._kept.update(savings)
-            found[row, :-1] = np.log1p([*total, words.total()])
+            found[row, :-1] = np.log1p(total / max(1, words.total() / PER_WINDOWS))
         return found
 
     def score(self, texts: list[str | None]) -> np.ndarray:
@@ -195,8 +203,9 @@ def train(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
     if not toxic or not ordinary:
         return ToxicityModel(b"", [b""] * len(TIMES_AS_COMMON))
     toxic, ordinary = distinct_texts(toxic), distinct_texts(ordinary)
-    known = _dictionary([_wide(_strings(word)) for text in ordinary for word in WINDOWS.findall(text.lower())[:200]],
-                        ORDINARY_BYTES)
+    said = [word for text in ordinary for word in dict.fromkeys(WINDOWS.findall(text.lower()))]
+    wide = {word: _wide(_strings(word)) for word in set(said)}
+    known = _dictionary([wide[word] for word in said], ORDINARY_BYTES)
     measured = []
     for part in (0, 1):  # each half is measured with what the other half taught
         half = ToxicityModel(known, toxic_passages(toxic[part::2], ordinary[part::2]))
@@ -208,12 +217,12 @@ def train(toxic: list[str], ordinary: list[str]) -> ToxicityModel:
 
 def train_on(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
              label_col: str = "toxic") -> ToxicityModel:
-    """Train on a bounded sample of labelled texts: of each kind, the first in the order of
+    """Train on a bounded sample of labelled texts, which are read whole: of each kind, the first in the order of
     a hash of their ids, never one that is held out."""
     known = labels.where(~held_out(F.col(id_col)) & F.col(label_col).isNotNull()).select(
         F.col(id_col).alias("id"), (F.col(label_col) == 1).alias("toxic"))
     chosen = hash_sample(known, "id", "toxic", {True: TOXIC_TEXTS, False: ORDINARY_TEXTS})
-    texts = docs.select(F.col(id_col).alias("id"), F.substring(text_col, 1, TEXT_CHARS).alias("text"))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     # at most TOXIC_TEXTS + ORDINARY_TEXTS rows of an id and a flag
     rows = texts.join(F.broadcast(chosen), "id").orderBy(F.xxhash64("id"), "id", "text").select("text", "toxic").collect()
     return train([r.text for r in rows if r.toxic and r.text], [r.text for r in rows if not r.toxic and r.text])

@@ -172,3 +172,17 @@ def test_one_changed_sentence_of_a_long_text_shows(docs):
     for at in (3, 500, 998):
         row, = fingerprints.with_likeness(fingerprints.with_fingerprint(own, f"at{at}", "other"), "own", f"at{at}", "near").collect()
         assert row.print != row.other and row.near == pytest.approx(999 / 1001)
+
+
+def test_toxicity_is_learnt_from_whole_texts(spark, docs):
+    # the insults are made up for the test
+    late = [" ".join([*words(n, 2000), *["zugblorf", "quixnarg"] * 100]) for n in range(60)]
+    table = docs(late + [" ".join(words(100 + n, 300)) for n in range(120)])
+    model = toxicity.train_on(table, table.select("doc_id", (F.col("doc_id") < 60).cast("int").alias("toxic")))
+    clean = " ".join(words(999, 300))
+    assert min(model.score(late)) > 0.5 > max(model.score([clean, " ".join([clean] * 300)]))
+
+
+def test_texts_with_a_common_phrase_are_distinct():
+    texts = [" ".join(["of the", *words(n, 8), "in a", *words(50 + n, 8), "it is"]) for n in range(40)]
+    assert toxicity.distinct_texts([*texts, texts[3] + " again"]) == texts
