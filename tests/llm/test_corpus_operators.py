@@ -186,3 +186,25 @@ def test_toxicity_is_learnt_from_whole_texts(spark, docs):
 def test_texts_with_a_common_phrase_are_distinct():
     texts = [" ".join(["of the", *words(n, 8), "in a", *words(50 + n, 8), "it is"]) for n in range(40)]
     assert toxicity.distinct_texts([*texts, texts[3] + " again"]) == texts
+
+
+def test_classes_of_a_common_signature_meet_in_small_cells(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 32)
+    root = {n: 0 if n < 100 else n for n in range(200)}
+    rows = spark.createDataFrame([(7, n, r) for n, r in root.items()], "signature long, class long, root long")
+    cells = {}
+    for row in near_dedup.blocked(rows).collect():
+        cells.setdefault((row.group, row.cell), set()).add(row["class"])
+    met = {(a, b) for cell in cells.values() for a in cell for b in cell}
+    assert all((a, b) in met for a in root for b in root if root[a] != root[b])
+    assert max(map(len, cells.values())) < 100 and not any(max(cell) < 100 for cell in cells.values())
+
+
+def test_near_duplicates_in_blocks_equal_those_in_pairs(docs, monkeypatch):
+    common = words(1, 40)  # in every text, which are not alike otherwise
+    texts = [" ".join([*common, *words(10 + n // 2, 45), *["changed"] * (n % 2)]) for n in range(60)]
+    pairs = near_dedup.near_duplicates(docs(texts)).orderBy("doc_id").collect()
+    monkeypatch.setattr(near_dedup, "PAIRED", 3)
+    monkeypatch.setattr(near_dedup, "BLOCK", 16)
+    assert near_dedup.near_duplicates(docs(texts)).orderBy("doc_id").collect() == pairs
+    assert [r.component_id for r in pairs] == [n - n % 2 for n in range(60)]
