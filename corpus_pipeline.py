@@ -27,7 +27,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_unreadable(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language that the corpus has, whichever it is; the rest has no words."""
-    return docs.where(predicted_language(spark, F.col("text"), train_languages(docs))["lang"] != UNKNOWN)
+    model = train_languages(docs)
+    if not model.languages:  # none is named, so only what has no letter is known to have no words
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(predicted_language(spark, F.col("text"), model)["lang"] != UNKNOWN)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,9 +39,10 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
+    """One document of each group of near copies, the one with the smallest id. Documents
+    without an id can't be told apart by it and all stay."""
     staying = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(staying, "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(staying, "doc_id", "left_semi").select(*docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from haulage.llm import chat, fingerprints, html_text, language, lexicon, near_dedup, packing, token_files, toxicity
 from haulage.llm.exact_dedup import exact_duplicates, text_digest
 from haulage.llm.tokens import TextEncoder
@@ -208,3 +209,10 @@ def test_near_duplicates_in_blocks_equal_those_in_pairs(docs, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK", 16)
     assert near_dedup.near_duplicates(docs(texts)).orderBy("doc_id").collect() == pairs
     assert [r.component_id for r in pairs] == [n - n % 2 for n in range(60)]
+
+
+def test_documents_without_language_or_id_stay(spark):
+    texts = ["A first text of some words.", "Another one that differs.", "12 ?", None]
+    table = spark.createDataFrame([(None if n == 1 else n, t, None) for n, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert {r.text for r in corpus_pipeline.drop_unreadable(spark, table, "").collect()} == set(texts[:2])
+    assert {r.text for r in corpus_pipeline.drop_near_copies(spark, table, "").collect()} == set(texts)
