@@ -79,16 +79,15 @@ def _row_counts(before: Tables, after: Tables) -> DataFrame:
 
 
 def apply_api_requests_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the call log onto the snapshot in ``folder``; with ``out_dir`` the nine
-    next tables and the rejected calls are written there. Returns rows per table
-    before and after."""
+    """Replay the call log onto the snapshot in ``folder``; the nine next tables and the
+    rejected calls are written to ``out_dir``, or to a scratch folder without one. Returns
+    rows per table before and after."""
+    out_dir = out_dir or scratch_path(spark, "api-requests")
     t = read_tables(spark, folder)
     state, rejected, _ = apply_api_requests(t)
-    if out_dir is not None:
-        write_tables({n: state[n] for n in TABLE_NAMES}, out_dir)
-        write_table(rejected, os.path.join(out_dir, "rejects.parquet"))
-        state = read_tables(spark, out_dir)
-    return _row_counts(t, state)
+    write_tables({n: state[n] for n in TABLE_NAMES}, out_dir)
+    write_table(rejected, os.path.join(out_dir, "rejects.parquet"))
+    return _row_counts(t, read_tables(spark, out_dir))
 
 
 def _on_day(df: DataFrame, column: str, day: dt.date | None) -> DataFrame:

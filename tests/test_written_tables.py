@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from haulage.plans import changes, listings, quality, streams
+from haulage.plans import changes, listings, nightly, quality, streams
 from haulage.sources.schemas import ALL_SCHEMAS
 from frames import frame
 
@@ -127,3 +127,10 @@ def test_a_job_without_a_folder_writes_to_a_new_one(spark, folder):
     changes.set_order_status(spark, folder)
     new = [n for n in os.listdir(base) if n.startswith("changes-") and n not in before]
     assert new and os.path.isdir(os.path.join(base, new[0], "freight_orders.parquet"))
+
+
+def test_call_log_is_written_without_a_given_folder(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(nightly, "scratch_path", lambda *_: str(tmp_path / "scratch"))
+    nightly.apply_api_requests_job(spark, folder)
+    assert spark.read.parquet(str(tmp_path / "scratch" / "rejects.parquet")).where("request_id in (2, 5, 8)").count() == 3
+    assert [r.order_id for r in spark.read.parquet(str(tmp_path / "scratch" / "freight_orders.parquet")).orderBy("order_id").collect()] == [2, 3]
