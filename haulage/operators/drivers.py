@@ -88,15 +88,6 @@ def driver_activity(t: Tables) -> DataFrame:
                     F.col("rating").alias("avg_rating"), _zero("n_delivered").alias("delivered_shipments")))
 
 
-DRIVER_ACTIVITY_SQL = f"""
-SELECT d.driver_id, e.full_name, CAST(count(s.shipment_id) AS BIGINT) AS total_shipments,
-       d.rating AS avg_rating,
-       CAST(count(s.shipment_id) FILTER (WHERE {_SS} = 'Delivered') AS BIGINT) AS delivered_shipments
-FROM drivers d JOIN employees e ON e.employee_id = d.employee_id
-LEFT JOIN shipments s ON s.driver_id = d.driver_id
-GROUP BY d.driver_id, e.full_name, d.rating
-"""
-
 
 def driver_trip_counts(t: Tables) -> DataFrame:
     """Every driver with trips of any status; the name is null if the employee is missing."""

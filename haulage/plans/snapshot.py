@@ -106,14 +106,6 @@ def register_views(t: Tables) -> DataFrame:
         f"SELECT '{name}' AS name, '{kind}' AS kind, count(*) AS row_count FROM {name}" for name, kind in names))
 
 
-REGISTER_VIEWS_SQL = " UNION ALL ".join(
-    [f"SELECT '{s.name}' AS name, 'table' AS kind, CAST(count(*) AS BIGINT) AS row_count FROM {s.name}"
-     for s in OPERATIONAL]
-    + [f"SELECT '{name}', 'view', CAST(count(*) AS BIGINT) FROM ({sql})" for name, sql in (
-        ("order_statistics", orders.ORDER_STATISTICS_SQL), ("driver_activity", drivers.DRIVER_ACTIVITY_SQL),
-        ("warehouse_occupancy", fleet.WAREHOUSE_OCCUPANCY_SQL),
-        ("shipments_with_orders", shipments.SHIPMENTS_WITH_ORDERS_VIEW_SQL))])
-
 #: Every report and dashboard rebuilt by the nightly refresh, by output name.
 REPORTS = {
     "orders_by_status": orders.orders_by_status, "orders_by_priority": orders.orders_by_priority,
