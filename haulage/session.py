@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings the jobs are designed for: adaptive execution re-plans joins from run-time
 #: sizes, coalesces small shuffle partitions and splits skewed ones (one customer, one
@@ -81,3 +81,37 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under the shared checkpoint folder for one run."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+class Scratch:
+    """Intermediate tables of one run, in a new folder under the shared checkpoint folder.
+
+    ``written`` cuts the lineage: a lost executor costs the step at hand, not the steps before
+    it. The shuffle files of a step go when its table is complete, and a table that no later
+    step reads can be dropped, so that a long run holds two or three steps on disk, not all.
+    """
+
+    _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self.folder = scratch_path(spark, purpose)
+        self._names: set[str] = set()
+
+    def written(self, frame: DataFrame, name: str) -> DataFrame:
+        """The frame as a stored table; each name can be used once."""
+        before = self.spark.conf.get(self._CLEANUP, "false")
+        self.spark.conf.set(self._CLEANUP, "true")
+        try:
+            frame.write.parquet(os.path.join(self.folder, name))
+        finally:
+            self.spark.conf.set(self._CLEANUP, before)
+        self._names.add(name)
+        return self.spark.read.parquet(os.path.join(self.folder, name))
+
+    def drop(self, *names: str) -> None:
+        """Remove tables that this run has written and does not read again."""
+        for name in names:
+            self._names.remove(name)
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(os.path.join(self.folder, name))
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
