@@ -48,11 +48,13 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     ``keep_id`` is the largest id among the rows of equal text, ``group_size`` their
     number and ``kept`` whether the row is the one that stays. Null texts count as empty;
-    of rows that repeat an id, all carry the same answer. Columns of the input that bear
-    one of the three names are replaced. An empty table gives an empty table.
+    of rows that repeat an id, all carry the same answer; a row without an id stays only if
+    no row of its text has one. Columns of the input that bear one of the three names are
+    replaced. An empty table gives an empty table.
     """
     docs = docs.drop("keep_id", "group_size", "kept")
-    text = F.col(text_col)
+    names = {name: f"column_{n}" for n, name in enumerate(docs.columns)}  # none clashes with those below
+    docs, id_col, text = docs.toDF(*names.values()), names[id_col], F.col(names[text_col])
     length = F.coalesce(F.octet_length(text), F.lit(0))
     start = folded(F.substring(text, 1, prefix_chars))
     slot = F.pmod(F.xxhash64(length, start), F.lit(bitmap_bits)) + 1
@@ -71,10 +73,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
               .agg(F.max(id_col).alias("_keep"), F.count(F.lit(1)).alias("_size")).where("_size > 1"))
     joined = rows.join(groups, "_content", "left")
     return joined.select(
-        *[F.col(c) for c in docs.columns],
+        *[F.col(own).alias(name) for name, own in names.items()],
         F.coalesce("_keep", id_col).alias("keep_id"),
         F.coalesce("_size", F.lit(1)).cast("long").alias("group_size"),
-        F.coalesce(F.col("_keep") == F.col(id_col), F.lit(True)).alias("kept"))
+        (F.col("_keep").isNull() | F.col("_keep").eqNullSafe(F.col(id_col))).alias("kept"))
 
 
 def exact_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

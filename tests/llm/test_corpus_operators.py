@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from haulage.llm import chat, fingerprints, html_text, language, lexicon, near_dedup, packing, token_files, toxicity
+from haulage.llm import (
+    chat, fingerprints, html_text, language, lexicon, minhash, near_dedup, packing, set_groups, shingles, token_files, toxicity,
+)
 from haulage.llm.exact_dedup import exact_duplicates, text_digest
 from haulage.llm.tokens import TextEncoder
 
@@ -52,7 +54,16 @@ def test_lexicon_equals_the_library(docs, vocabulary):
         assert (row.ids, row.decoded) == (want, library.decode(want, skip_special_tokens=False))
 
 
-def test_near_duplicates_equal_all_pairs(docs):
+def test_exact_duplicates_of_odd_rows(docs):
+    table = docs(["a", "A", "a", "b", "b"]).withColumn("doc_id", F.expr("if(doc_id in (2, 4), null, if(doc_id = 3, null, doc_id))"))
+    found = exact_duplicates(table.withColumn("_slot", F.lit("mine"))).orderBy("text", "doc_id").collect()
+    assert [(r.text, r.doc_id, r._slot, r.group_size) for r in found] == [
+        ("A", 1, "mine", 3), ("a", None, "mine", 3), ("a", 0, "mine", 3), ("b", None, "mine", 2), ("b", None, "mine", 2)]
+    assert [r["kept"] for r in found] == [True, False, False, True, True]
+
+
+@pytest.mark.parametrize("operator, width", [(near_dedup.near_duplicates, 5), (minhash.minhash_groups, 4)])
+def test_near_duplicates_equal_all_pairs(docs, operator, width):
     base, texts = [words(n, 6 + 9 * n) for n in range(8)], list(ODD)
     pick = random.Random(2)
     for text in base * 6:
@@ -63,15 +74,48 @@ def test_near_duplicates_equal_all_pairs(docs):
     sets = []
     for text in texts:
         said = re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if c.isascii() else c for c in text or ""))
-        sets.append({tuple(said[k:k + 5]) for k in range(max(1, len(said) - 4))} if said else set())
+        sets.append({tuple(said[k:k + width]) for k in range(max(1, len(said) - width + 1))} if said else set())
     group = list(range(len(texts)))
     for a in range(len(texts)):
         for b in range(a):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
-    found = near_dedup.near_duplicates(docs(texts)).orderBy("doc_id").collect()
+    found = operator(docs(texts)).orderBy("doc_id").collect()
     assert [(r.n_shingles, r.component_id) for r in found] == [(len(s), g) for s, g in zip(sets, group)]
+    assert operator(docs(texts).limit(0)).count() == 0
+
+
+def test_groups_of_large_and_missing_ids(docs):
+    same = " ".join(words(1, 30))
+    table = docs([same, same, same + " more", same]).withColumn("doc_id", F.expr("if(doc_id = 3, null, 1152921504606846977 + doc_id)"))
+    found = minhash.minhash_groups(table).orderBy("doc_id").collect()
+    first = 1152921504606846977
+    assert [(r.doc_id, r.component_id, r["kept"]) for r in found] == [
+        (None, first, True), (first, first, True), (first + 1, first, False), (first + 2, first, False)]
+
+
+def test_shingles_do_not_depend_on_parts(monkeypatch):
+    texts = [(t or "").encode() for t in [*ODD, " ".join(words(1, 200)), "x" * 300 + " y"]]
+    whole = shingles.shingle_sets(texts, 3)
+    monkeypatch.setattr(shingles, "PART", 50)
+    assert all((a == b).all() for a, b in zip(whole, shingles.shingle_sets(texts, 3), strict=True))
+
+
+def test_parity_bits_never_overstate_the_difference():
+    pick = np.random.default_rng(1)
+    sets = [np.unique(pick.integers(0, 5000, n).astype(np.uint64)) for n in (1, 40, 700, 1500, 3000)]
+    one, other = np.triu_indices(len(sets), 1)
+    found = near_dedup.fewest_differences([near_dedup.parity(s) for s in sets], one, other)
+    assert all(0 < d <= len(np.setxor1d(sets[a], sets[b])) for d, a, b in zip(found, one, other))
+
+
+def test_unlike_signatures_are_given_up_and_similar_ones_are_not():
+    pick = np.random.default_rng(1)
+    values = pick.integers(0, 256, (2, 200)).astype(np.uint8)
+    near = values[0].copy()
+    near[pick.permutation(200)[:45]] ^= 1
+    assert minhash.surviving(np.stack([*values, near]), np.array([0, 0]), np.array([1, 2]), 80).tolist() == [False, True]
 
 
 def test_token_files_round_trip(spark, docs, vocabulary, tmp_path):
@@ -190,11 +234,11 @@ def test_texts_with_a_common_phrase_are_distinct():
 
 
 def test_classes_of_a_common_signature_meet_in_small_cells(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "BLOCK", 32)
+    monkeypatch.setattr(set_groups, "BLOCK", 32)
     root = {n: 0 if n < 100 else n for n in range(200)}
     rows = spark.createDataFrame([(7, n, r) for n, r in root.items()], "signature long, class long, root long")
     cells = {}
-    for row in near_dedup.blocked(rows).collect():
+    for row in set_groups.blocked(rows).collect():
         cells.setdefault((row.group, row.cell), set()).add(row["class"])
     met = {(a, b) for cell in cells.values() for a in cell for b in cell}
     assert all((a, b) in met for a in root for b in root if root[a] != root[b])
@@ -205,8 +249,8 @@ def test_near_duplicates_in_blocks_equal_those_in_pairs(docs, monkeypatch):
     common = words(1, 40)  # in every text, which are not alike otherwise
     texts = [" ".join([*common, *words(10 + n // 2, 45), *["changed"] * (n % 2)]) for n in range(60)]
     pairs = near_dedup.near_duplicates(docs(texts)).orderBy("doc_id").collect()
-    monkeypatch.setattr(near_dedup, "PAIRED", 3)
-    monkeypatch.setattr(near_dedup, "BLOCK", 16)
+    monkeypatch.setattr(set_groups, "PAIRED", 3)
+    monkeypatch.setattr(set_groups, "BLOCK", 16)
     assert near_dedup.near_duplicates(docs(texts)).orderBy("doc_id").collect() == pairs
     assert [r.component_id for r in pairs] == [n - n % 2 for n in range(60)]
 
