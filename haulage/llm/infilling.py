@@ -18,7 +18,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 SENTINELS = (b"<P>", b"<S>", b"<M>")
 PLAIN = "plain"
@@ -183,15 +182,19 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
         "output": pa.array(output, pa.binary()).cast(pa.string()), "output_sha256": pa.array(digest)})
 
 
-@F.arrow_udf(StringType())
-def restored_text(output: pa.Array, form: pa.Array) -> pa.Array:
-    """The text of a document from its output and form alone."""
-    texts = [restored(o.as_buffer().to_pybytes(), f.as_py()).content() for o, f in zip(output, form)]
-    return pa.array(texts, pa.binary()).cast(pa.string())
+def restore(rearranged: DataFrame) -> DataFrame:
+    """The same rows with the document's own ``text``, rebuilt from output and form alone, in
+    place of the output."""
+    def rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [restored(output.as_buffer().to_pybytes(), form.as_py()).content()
+                     for output, form in zip(batch["output"], batch["form"])]
+            rest = batch.drop_columns(["output"])
+            yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(texts, pa.binary()).cast(pa.string())], [*rest.schema.names, "text"])
+    return rearranged.mapInArrow(rebuild, _SCHEMA.replace("output string, ", "") + ", text string")
 
 
 def infilling_digests(spark: SparkSession, folder: str) -> DataFrame:
     """How each document is rearranged, with digests of the output and of the text restored from it."""
-    done = fill_in_middle(spark.read.parquet(f"{folder}/documents.parquet"))
-    back = F.sha2(restored_text("output", "form").cast("binary"), 256)
-    return done.withColumn("restored_sha256", back).drop("output")
+    back = restore(fill_in_middle(spark.read.parquet(f"{folder}/documents.parquet")))
+    return back.withColumn("restored_sha256", F.sha2(F.col("text").cast("binary"), 256)).drop("text")

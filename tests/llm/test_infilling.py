@@ -27,11 +27,12 @@ def plainly(doc_id, text):
 
 def test_documents_are_rearranged_and_restored(docs):
     texts = TEXTS * 12  # so that every form occurs
-    found = infilling.fill_in_middle(docs(texts)).withColumn("back", infilling.restored_text("output", "form")).collect()
+    done = infilling.fill_in_middle(docs(texts))
+    found, back = done.collect(), {r.doc_id: r.text for r in infilling.restore(done).collect()}
     assert len(found) == len(texts) and {r.form for r in found} == {"plain", "psm", "spm"}
     for r in found:
         assert (r.n, r.form, r.prefix_chars, r.middle_chars, r.output) == plainly(r.doc_id, texts[r.doc_id])
-        assert (r.back, r.output_sha256) == (texts[r.doc_id] or "", hashlib.sha256(r.output.encode()).hexdigest())
+        assert (back[r.doc_id], r.output_sha256) == (texts[r.doc_id] or "", hashlib.sha256(r.output.encode()).hexdigest())
 
 
 def test_odd_tables(docs):
