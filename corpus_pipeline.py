@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulage.llm.exact_dedup import exact_duplicates
+from haulage.llm.exact_dedup import exact_duplicates, text_digest
 from haulage.llm.language import UNKNOWN, predicted_language, train_on as train_languages
 from haulage.llm.near_dedup import near_duplicates
 from haulage.llm.packing import pack
@@ -34,8 +34,9 @@ def drop_unreadable(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each text."""
-    return exact_duplicates(docs).where("kept").select(*docs.columns)
+    """One document of each text, also where the same row is there twice."""
+    kept = exact_duplicates(docs).where("kept").withColumn("_digest", text_digest(F.col("text")))
+    return kept.dropDuplicates(["_digest"]).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
