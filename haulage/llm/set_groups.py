@@ -44,7 +44,7 @@ def _starts(keys: list[np.ndarray]) -> np.ndarray:
     return np.flatnonzero(change)
 
 
-def _content(column: pa.Array) -> list[bytes]:
+def contents(column: pa.Array) -> list[bytes]:
     return [b"" if text is None else text for text in column.cast(pa.binary()).to_pylist()]
 
 
@@ -250,7 +250,7 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, width: int, perc
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signed = set()  # a task signs each set once, however many copies it meets
         for batch in _in_parts(batches, 256):
-            sets = shingle_sets(_content(batch["text"]), width)
+            sets = shingle_sets(contents(batch["text"]), width)
             classes = [set_number(s) for s in sets]
             new = {c: s for c, s in zip(classes, sets) if c is not None and c not in signed}
             signed.update(new)
@@ -281,7 +281,7 @@ def similar_groups(docs: DataFrame, id_col: str, text_col: str, width: int, perc
 
     def reread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _in_parts(batches, 256):
-            sets = shingle_sets(_content(batch["text"]), width)
+            sets = shingle_sets(contents(batch["text"]), width)
             yield pa.RecordBatch.from_arrays([pa.array([set_number(s) for s in sets], pa.int64()),
                                               pa.array([s.tobytes() for s in sets], pa.binary())], ["class", "shingles"])
 

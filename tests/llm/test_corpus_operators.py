@@ -110,6 +110,14 @@ def test_parity_bits_never_overstate_the_difference():
     assert all(0 < d <= len(np.setxor1d(sets[a], sets[b])) for d, a, b in zip(found, one, other))
 
 
+def test_common_passages_are_signed_last():
+    passage, *own = np.split(shingles.mixed(np.arange(1, 521, dtype=np.uint64)), [120, 320])
+    one, other, near = (np.sort(np.concatenate([passage, s])) for s in (*own, own[0][20:]))
+    signed = [set(near_dedup.signatures(s, 80, np.sort(passage))) for s in (one, other, near)]
+    assert signed[0] & signed[2] and not signed[0] & signed[1]
+    assert set(near_dedup.signatures(one)) & set(near_dedup.signatures(other))  # they meet without the list
+
+
 def test_unlike_signatures_are_given_up_and_similar_ones_are_not():
     pick = np.random.default_rng(1)
     values = pick.integers(0, 256, (2, 200)).astype(np.uint8)
