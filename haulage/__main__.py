@@ -13,9 +13,9 @@ import argparse
 import inspect
 import sys
 
-from haulage.plans import changes, listings, nightly, outputs, planning, quality, reports, streams
+from haulage.plans import changes, history, listings, nightly, outputs, planning, quality, reports, streams
 
-MODULES = (reports, listings, quality, changes, outputs, planning, streams, nightly)
+MODULES = (reports, listings, quality, changes, history, outputs, planning, streams, nightly)
 
 
 def jobs() -> dict[str, object]:
