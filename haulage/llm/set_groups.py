@@ -6,9 +6,10 @@ signature, exactly, and joins what is linked, directly or through others.
 
 Copies of one set are a single class throughout. Large families of near copies are first
 joined through a few leaders, and what is known to be linked is not compared again. Before
-any set is read, sketches rule out most candidates. Signatures of very many classes are dealt to blocks, and every two blocks are a task's work of their
-own. So neither copies nor large families are ever written out as pairs, and each set
-travels to the few others that it may be linked with.
+any set is read, sketches rule out most candidates. Signatures of very many classes are dealt
+to blocks, and every two blocks are a piece of work of their own. So neither copies nor large
+families are ever written out as pairs, and a set travels only to those that it may be
+linked with.
 """
 
 from __future__ import annotations
@@ -138,8 +139,8 @@ def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, list[tu
 
 def _surviving(alike: Alike):
     def surviving(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Members whose sketches allow a link within their cell. They stay one group if nearly
-        all of them may be linked with each other, and are pairs otherwise."""
+        """Members whose sketches allow a link within their cell, as pairs, or as one group if
+        that takes fewer rows."""
         for (group, cell), rows in _grouped(batches):
             members, roots, sizes, sketches = zip(*{row[0]: row for row in rows}.values())
             roots, sizes, members = np.array(roots), np.array(sizes), np.array(members)
@@ -148,7 +149,7 @@ def _surviving(alike: Alike):
             one, other = one[apart], other[apart]
             near = alike(list(sketches), sizes, one, other)
             one, other = one[near], other[near]
-            if len(one) > 8 * len(members):
+            if len(one) > len(members):
                 used = members[np.unique(np.concatenate([one, other]))]
                 found = [(group, cell, int(m)) for m in used]
             else:

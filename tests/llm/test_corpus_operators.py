@@ -268,3 +268,10 @@ def test_documents_without_language_or_id_stay(spark):
     table = spark.createDataFrame([(None if n == 1 else n, t, None) for n, t in enumerate(texts)], "doc_id long, text string, lang string")
     assert {r.text for r in corpus_pipeline.drop_unreadable(spark, table, "").collect()} == set(texts[:2])
     assert {r.text for r in corpus_pipeline.drop_near_copies(spark, table, "").collect()} == set(texts)
+
+
+def test_one_copy_of_a_text_stays_also_of_repeated_rows(spark):
+    rows = [(1, "a b"), (1, "a b"), (1, "A b"), (None, "a b"), (2, "c"), (None, None), (None, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = sorted(((r.text or "").lower(), r.doc_id) for r in corpus_pipeline.drop_copies(spark, table, "").collect())
+    assert found == [("", None), ("a b", 1), ("c", 2)]
