@@ -28,7 +28,7 @@ from haulage.session import Scratch, ensure_checkpoint_dir
 #: Classes that share a signature with at most this many others are paired one by one.
 PAIRED = 48
 #: Classes that one block compares with another, and shingles that one task compares at once.
-BLOCK, COMPARED_SHINGLES = 1024, 4_000_000
+BLOCK, COMPARED_SHINGLES = 2048, 4_000_000
 
 #: Signatures and sketch per set.
 Describe = Callable[[list[np.ndarray]], tuple[list[np.ndarray], list[bytes]]]
