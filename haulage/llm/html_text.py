@@ -7,6 +7,9 @@ the thinnest element on that way, which keeps articles that come in several part
 Elements that are never text, by tag or by what their class or id calls them, do not count,
 nor does anything in them. A class can also tell what stands beside the article in a wrapper
 around both; what holds the article or main element is therefore not judged by its class.
+Within an article, names often tell what its sections are about (``related-work``,
+``share-price``). There, a name counts only if it says nothing else, or if most of the
+element's text is links.
 """
 
 from __future__ import annotations
@@ -28,6 +31,15 @@ SURROUNDS = frozenset("ad ads advert adverts advertisement advertising sponsored
                       "cookie cookies consent notice notices nav navbar navigation menu breadcrumb breadcrumbs "
                       "sidebar aside footer header masthead related share sharing social newsletter subscribe "
                       "popup modal search login widget pagination".split())
+#: Of these, words that an article may well be about.
+TOPICS = frozenset("banner header login menu modal notice notices related search share sharing social subscribe".split())
+#: Words that say nothing about what an element holds.
+LAYOUT = frozenset("area articles bar block bottom box button buttons card cards column container content count form global "
+                   "group icon icons inline inner item items left link links list main message outer page panel posts "
+                   "primary right row secondary section site slot stories text thread tools top unit wrap wrapper zone".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: An element that is named by a topic is short if it surrounds an article.
+SHORT = 240
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strike "
                    "strong sub sup time tt u var wbr".split())
@@ -37,15 +49,28 @@ ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td"
 
 
 class Node:
-    __slots__ = ("tag", "parts", "parent", "skipped", "named", "chars", "tags", "link_chars", "link_tags", "density")
+    __slots__ = ("tag", "parts", "parent", "skipped", "named", "hint", "chars", "tags", "link_chars", "link_tags", "density")
 
-    def __init__(self, tag: str, parent: Node | None, skipped: bool, named: bool = False):
-        self.tag, self.parent, self.skipped, self.named = tag, parent, skipped, named
+    def __init__(self, tag: str, parent: Node | None, skipped: bool, hint: str = ""):
+        self.tag, self.parent, self.skipped, self.hint, self.named = tag, parent, skipped, hint, False
         self.parts: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = 0.0
 
 
+def _hint(tag: str, attrs: list) -> str:
+    """What an element's names tell: that it is of the ``surroundings``, that it is or that the
+    article has such a ``topic``, that it has to do with them in ``part``, or nothing."""
+    names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
+    found = set()
+    for name in names.split() if tag not in HEADINGS else ():
+        words = set(re.split(r"[^a-z]+", name)) - {""}
+        telling = words & SURROUNDS
+        if telling:
+            found.add("part" if words - SURROUNDS - LAYOUT else "topic" if telling <= TOPICS else "surroundings")
+    return next((hint for hint in ("surroundings", "topic", "part") if hint in found), "")
+
+
 class Page(HTMLParser):
     """A page as a tree, with the end tags that authors leave out."""
 
@@ -62,10 +87,9 @@ class Page(HTMLParser):
             return
         if tag not in INLINE and tag not in VOID:
             self._end("p" if tag not in ENDS else None, *ENDS.get(tag, ()))
-        named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
         skipped = (self.at.skipped or tag in SKIPPED or tag == "header" and not self._inside("article", "main")
                    or any(name == "hidden" for name, _ in attrs))
-        node = Node(tag, self.at, skipped, not SURROUNDS.isdisjoint(re.split(r"[^a-z]+", named)))
+        node = Node(tag, self.at, skipped, _hint(tag, attrs))
         self.at.parts.append(node)
         self.nodes.append(node)
         if tag not in VOID:
@@ -86,8 +110,28 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.at.parts.append(data)
 
+    def _judge_names(self) -> None:
+        """Decide which elements their names tell to be surroundings."""
+        marked = any(node.tag in ("article", "main") for node in self.nodes)
+        within: set[int] = set()
+        for node in self.nodes:
+            if node.tag in ("article", "main") or id(node.parent) in within:
+                within.add(id(node))
+        text: dict[int, tuple[int, int]] = {}  # characters of each element, and those in links
+        for node in reversed(self.nodes):
+            chars = links = 0
+            for part in node.parts:
+                if isinstance(part, str):
+                    chars += len(" ".join(part.split()))
+                elif not part.skipped:
+                    chars, links = chars + text[id(part)][0], links + text[id(part)][1]
+            text[id(node)] = chars, chars if node.tag == "a" else links
+            node.named = (node.hint == "surroundings" or node.hint != "" and (
+                marked and id(node) not in within or 2 * links > chars or node.hint == "topic" and chars <= SHORT))
+
     def _skip_surroundings(self) -> None:
         """Skip what is named as surrounding the article, with all that it holds."""
+        self._judge_names()
         for tag in ("main", "article"):
             found = [node for node in self.nodes if node.tag == tag and not node.skipped and not node.named]
             if found and all(any(above.named for above in _way_up(node)) for node in found):

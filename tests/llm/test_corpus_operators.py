@@ -216,6 +216,19 @@ def test_main_text_beside_many_comments():
         assert html_text.main_text(f"<body>{page}</body>") == want
 
 
+@pytest.mark.parametrize("around", ["<article>{}</article>", "<div class=post>{}</div>"])
+def test_main_text_keeps_sections_with_telling_names(around):
+    # the article and what surrounds it are made up for the test
+    text = f"<p>{'A sentence of the article. ' * 11}</p>"
+    kept = ('<h2 id="binary-search">Kept</h2>', f'<section id="related-work"><h2>Kept</h2>{text}</section>',
+            '<div class="share-price">Kept</div>', f"<section id=search><h2>Kept</h2>{text}</section>")
+    left_out = (f"<div class=comments><p>Left out</p>{text}</div>", '<div class="ad-slot">Left out</div>', "<div class=share>Left out</div>",
+                '<ul class="menu-42-x"><li><a href=x>Left out</a></ul>', '<div id="cookie-notice">Left out</div>')
+    for part in kept + left_out:
+        found = html_text.main_text(f"<body><nav>Menu</nav>{around.format(text + part + text)}</body>")
+        assert ("Kept" in found) == (part in kept) and "Left out" not in found and found.count("article.") in (22, 33)
+
+
 def test_one_changed_sentence_of_a_long_text_shows(docs):
     said = [f"Sentence number {n} of the text." for n in range(1000)]
     table = docs([" ".join(said)]).select(
