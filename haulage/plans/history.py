@@ -1,4 +1,5 @@
-"""Jobs over the status feed and past trips: history, daily flow, conflicts, dispatch, archive."""
+"""Jobs over the status feed and past trips: history, daily flow, conflicts, dispatch, archive,
+empty runs and expected arrivals."""
 
 from __future__ import annotations
 
@@ -8,8 +9,8 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from haulage.operators import archive, bookings, dispatch, history
-from haulage.session import scratch_path
+from haulage.operators import archive, arrivals, bookings, dispatch, empty_runs as runs, history
+from haulage.session import ensure_checkpoint_dir, scratch_path
 from haulage.sources.sinks import write_table, write_tables
 from haulage.sources.tables import read_tables
 
@@ -33,6 +34,17 @@ def double_bookings(spark: SparkSession, folder: str) -> DataFrame:
     return bookings.double_bookings(read_tables(spark, folder))
 
 
+def empty_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Where vehicles drove empty from one trip to the next, and how far."""
+    ensure_checkpoint_dir(spark)
+    return runs.empty_runs(read_tables(spark, folder))
+
+
+def predict_arrivals(spark: SparkSession, folder: str, cutoff: dt.datetime = arrivals.CUTOFF) -> DataFrame:
+    """When shipments that departed since ``cutoff`` should arrive, learned from earlier trips."""
+    return arrivals.predict_arrivals(read_tables(spark, folder), cutoff)
+
+
 def dispatch_plan(spark: SparkSession, folder: str) -> DataFrame:
     """A vehicle and a driver for every waiting order that can be served, urgent ones first."""
     return dispatch.dispatch_plan(read_tables(spark, folder))

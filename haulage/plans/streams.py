@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulage.session import scratch_path
 from haulage.sources.tables import read_tables
-from haulage.streaming import api_log, status
+from haulage.streaming import api_log, overdue, status
 
 
 def stream_shipment_status(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
@@ -30,3 +30,9 @@ def stream_api_requests(spark: SparkSession, folder: str, state_dir: str | None
     """The call log classified as it grows."""
     state_dir = state_dir or scratch_path(spark, "api-log")
     return api_log.stream_api_requests(spark, folder, state_dir)
+
+
+def stream_overdue_shipments(spark: SparkSession, folder: str, state_dir: str | None = None) -> DataFrame:
+    """Shipments that have not arrived by their expected time, by the clock of the event feed."""
+    state_dir = state_dir or scratch_path(spark, "overdue")
+    return overdue.stream_overdue_shipments(spark, folder, state_dir)
