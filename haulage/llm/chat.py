@@ -221,11 +221,15 @@ def format_conversations(turns: DataFrame, template: str = TEMPLATE) -> DataFram
                                              F.coalesce("text", F.lit("")).alias("text")).alias("said"))
     whole = whole.groupBy("conv_id").agg(F.sort_array(F.collect_list("said")).alias("turns"))
 
+    # ids go in as text, since whole numbers beside a null would be rounded
+    whole = whole.withColumn("conv_id", F.col("conv_id").cast("string"))
+
     def render(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         apply = compile_template(template)
         for batch in batches:
             found = [apply(list(said)) for said in batch["turns"]]
-            yield pd.DataFrame({"conv_id": batch["conv_id"], "formatted": ["".join(x.parts) for x in found],
+            ids = pd.array([None if i is None else int(i) for i in batch["conv_id"]], "Int64")
+            yield pd.DataFrame({"conv_id": ids, "formatted": ["".join(x.parts) for x in found],
                                 "learnt": [[{"start": a, "end": b} for a, b in x.spans] for x in found]})
 
     return whole.mapInPandas(render, "conv_id long, formatted string, learnt array<struct<start:long,end:long>>")

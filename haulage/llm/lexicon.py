@@ -19,6 +19,7 @@ import tempfile
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heappop, heappush
 from itertools import chain
 from unicodedata import is_normalized, normalize
 
@@ -30,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulage.llm.tokens import BYTE_NAMES, default_vocabulary
+from haulage.session import Scratch
 
 #: Words of the lexicon at most, the only part of the corpus that reaches the driver.
 LEXICON_WORDS = 100_000
@@ -78,16 +80,29 @@ class Vocabulary:
             return [self.special[word]]
         parts = list(word if word.isascii() and word.isalpha() else word.encode().decode("latin-1").translate(BYTE_NAMES))
         parts[-1] += "</w>"
-        ranks, never = self.ranks, 1 << 30
-        found = [ranks.get(pair, never) for pair in zip(parts, parts[1:])]
-        while found and (rank := min(found)) < never:
-            at = found.index(rank)
-            parts[at] += parts.pop(at + 1)
-            found.pop(at)
+        size, ranks, waiting = len(parts), self.ranks, []
+        before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+
+        def offer(at: int) -> None:
+            rank = ranks.get((parts[at], parts[after[at]]))
+            if rank is not None:
+                heappush(waiting, (rank, at))
+
+        for at in range(size - 1):
+            offer(at)
+        while waiting:
+            rank, at = heappop(waiting)
+            right = after[at]
+            # what waits for a pair that has been merged since has lost its turn
+            if parts[at] is None or right == size or ranks.get((parts[at], parts[right])) != rank:
+                continue
+            parts[at], parts[right] = parts[at] + parts[right], None
+            after[at] = right = after[right]
+            if right < size:
+                before[right] = at
+                offer(at)
             if at:
-                found[at - 1] = ranks.get((parts[at - 1], parts[at]), never)
-            if at < len(found):
-                found[at] = ranks.get((parts[at], parts[at + 1]), never)
+                offer(before[at])
         return [self.ids[part] for part in parts if part in self.ids]
 
 
@@ -232,8 +247,11 @@ def _encoder(vocabulary: str, lexicon: str) -> Encoder:
     return Encoder(vocabulary, SparkFiles.get(lexicon))
 
 
-def frequent_words(docs: DataFrame, vocabulary: str, text_col: str = "text", limit: int = LEXICON_WORDS) -> DataFrame:
-    """The most frequent words of all texts, the alphabetically first among equals."""
+def frequent_words(docs: DataFrame, vocabulary: str, text_col: str = "text", limit: int = LEXICON_WORDS) -> list[str]:
+    """The most frequent words of all texts, at most ``limit``, and none that occurs once.
+
+    Words are counted by how often they occur, in steps of a sixteenth of a doubling, and only
+    those above the lowest step that fits reach the driver."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = _vocabulary(vocabulary).words
         for batch in batches:
@@ -242,15 +260,26 @@ def frequent_words(docs: DataFrame, vocabulary: str, text_col: str = "text", lim
                 found.update(words(text))
             yield pd.DataFrame({"word": pd.Series(list(found), dtype=object), "n": pd.Series(list(found.values()), dtype="int64")})
 
-    counts = docs.select(F.col(text_col).alias("text")).mapInPandas(count, "word string, n long")
-    return (counts.where(F.octet_length("word") <= LONGEST_WORD)
-            .groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(limit))
+    scratch = Scratch(docs.sparkSession, "words")
+    counts = scratch.written(
+        docs.select(F.col(text_col).alias("text")).mapInPandas(count, "word string, n long")
+        .where(F.octet_length("word") <= LONGEST_WORD).groupBy("word").agg(F.sum("n").alias("n"))
+        .where("n > 1").withColumn("step", F.floor(16 * F.log2("n"))), "counts")
+    fits, lowest = 0, None
+    for row in counts.groupBy("step").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("step")).collect():  # under 1,000 rows
+        fits += row.words
+        if fits > limit:
+            break
+        lowest = row.step
+    found = [] if lowest is None else [row.word for row in counts.where(F.col("step") >= lowest).select("word").collect()]
+    scratch.drop("counts")
+    return found
 
 
 def build_lexicon(docs: DataFrame, vocabulary: str, text_col: str = "text", limit: int = LEXICON_WORDS) -> str:
     """Compile the lexicon of a corpus and hand it to all executors; returns its file name."""
     merge = _vocabulary(vocabulary).merge
-    words = {row.word: merge(row.word) for row in frequent_words(docs, vocabulary, text_col, limit).collect()}
+    words = {word: merge(word) for word in frequent_words(docs, vocabulary, text_col, limit)}
     path = os.path.join(tempfile.mkdtemp(prefix="lexicon-"), f"lexicon-{os.urandom(8).hex()}.bin")
     save_lexicon(compile_lexicon(words), path)
     docs.sparkSession.sparkContext.addFile(path)  # executors that join later fetch it too
@@ -271,7 +300,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, lexicon: str, id_col: str = "
                 some = batch.iloc[at:at + 256]
                 found = encoder.encode(some["text"].tolist())
                 decoded = [encoder.decode(ids) for ids in found]
-                out = {"doc_id": some["doc_id"].astype("Int64"), "n_tokens": [len(ids) for ids in found]}
+                out = {"doc_id": [None if i is None else int(i) for i in some["doc_id"]], "n_tokens": [len(ids) for ids in found]}
                 if digests_only:
                     out["ids"] = [hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in found]
                     out["decoded"] = [hashlib.sha256(text.encode()).hexdigest() for text in decoded]
@@ -281,7 +310,8 @@ def encode_texts(docs: DataFrame, vocabulary: str, lexicon: str, id_col: str = "
                                                     name == "n_tokens" else object) for name, column in out.items()})
 
     kind = "string" if digests_only else "array<int>"
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInPandas(
+    # ids go in as text, since whole numbers beside a null would be rounded
+    return docs.select(F.col(id_col).cast("long").cast("string").alias("doc_id"), F.col(text_col).alias("text")).mapInPandas(
         encode, f"doc_id long, n_tokens long, ids {kind}, decoded string")
 
 

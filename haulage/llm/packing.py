@@ -98,8 +98,8 @@ def _rows(sequences: list[tuple[int | None, list]], keep_ids: bool = False) -> p
                          sequence_id, offset, ids.tobytes() if keep_ids else None))
             offset += len(ids)
     names = [x.split()[0] for x in PIECES.split(", ")]
-    found = pd.DataFrame(rows, columns=names)
-    return found.astype({n: "Int64" for n in names[:-1]})
+    columns = zip(*rows) if rows else [()] * len(names)
+    return pd.DataFrame({name: pd.array(column, object if name == "ids" else "Int64") for name, column in zip(names, columns)})
 
 
 def pack(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text",
@@ -118,7 +118,7 @@ def pack(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str
                 some, full = batch.iloc[at:at + 256], []
                 for doc_id, ids in zip(some["doc_id"], encoder.encode(some["text"].tolist())):
                     ids = np.frombuffer(ids + end, np.uint16)
-                    for sequence in packer.add(None if pd.isna(doc_id) else int(doc_id), 0, ids, len(ids)):
+                    for sequence in packer.add(None if doc_id is None else int(doc_id), 0, ids, len(ids)):
                         full.append((next_id, sequence))
                         next_id += 1
                 yield _rows(full)
@@ -130,7 +130,7 @@ def pack(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str
             full = []
             for row in batch.itertuples(index=False):
                 ids = np.frombuffer(row.ids, np.uint16)
-                doc_id = None if pd.isna(row.doc_id) else int(row.doc_id)
+                doc_id = None if row.doc_id is None else int(row.doc_id)
                 for sequence in packer.add(doc_id, row.start, ids, row.doc_tokens):
                     full.append((next_id, sequence))
                     next_id += 1
@@ -139,12 +139,15 @@ def pack(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str
 
     spark = docs.sparkSession
     out = scratch_path(spark, "packed")
-    (docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    # ids go in as text, since whole numbers beside a null would be rounded
+    (docs.select(F.col(id_col).cast("long").cast("string").alias("doc_id"), F.col(text_col).alias("text"))
      .mapInPandas(first_pass, PIECES).write.parquet(out))
     packed = spark.read.schema(PIECES).parquet(out)
     still_open = packed.where("sequence_id is null")
     left = still_open.agg(F.sum("length")).first()[0] or 0
+    # in a fixed order, so that a task that is repeated packs the same again
     merged = (still_open.repartition(1 + left // MERGED_TOKENS, F.xxhash64("doc_id", "start"))
+              .sortWithinPartitions("doc_id", "start", "length", "ids").withColumn("doc_id", F.col("doc_id").cast("string"))
               .mapInPandas(second_pass, PIECES))
     return packed.where("sequence_id is not null").unionByName(merged).drop("ids")
 

@@ -54,6 +54,21 @@ def test_lexicon_equals_the_library(docs, vocabulary):
         assert (row.ids, row.decoded) == (want, library.decode(want, skip_special_tokens=False))
 
 
+def test_long_words_are_merged_in_time(vocabulary):
+    path, pick = vocabulary("word_bpe_49k.json"), random.Random(7)
+    merge, library = lexicon.Vocabulary(path).merge, Tokenizer.from_file(path)
+    for word in ("".join(pick.choices("acgt", k=1_000_000)), "a" * 100_001, "ß" * 999, *("".join(pick.choices("ehinrst", k=9)) for _ in range(999))):
+        assert merge(word) == library.encode(word, add_special_tokens=False).ids
+
+
+def test_large_ids_beside_a_missing_one(spark, docs, vocabulary):
+    path, big = vocabulary("word_bpe_49k.json"), 1 << 60
+    table = docs(["some words", "more words", "none"]).withColumn("doc_id", F.when(F.col("doc_id") < 2, big + 1 + F.col("doc_id"))).coalesce(1)
+    turns = table.select(F.col("doc_id").alias("conv_id"), F.lit(0).alias("turn"), F.lit("user").alias("role"), "text").coalesce(1)
+    for found in (lexicon.encode_texts(table, path, lexicon.build_lexicon(table, path)), packing.pack(table, path), chat.format_conversations(turns)):
+        assert {row[0] for row in found.collect()} == {big + 1, big + 2, None}
+
+
 def test_exact_duplicates_of_odd_rows(docs):
     table = docs(["a", "A", "a", "b", "b"]).withColumn("doc_id", F.expr("if(doc_id in (2, 4), null, if(doc_id = 3, null, doc_id))"))
     found = exact_duplicates(table.withColumn("_slot", F.lit("mine"))).orderBy("text", "doc_id").collect()
