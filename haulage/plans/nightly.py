@@ -1,17 +1,7 @@
 """Composite jobs: replay the API call log, and the nightly operations refresh.
 
-The replay applies the log in phases that follow the order a serial replay implies for
-any one row: rows are created before they can be changed, changed before they are
-deleted, and deletes cascade last. Within a phase every call is applied as a set
-operation (see ``haulage.operators.changes`` and ``inserts``). Between phases the
-tables are checkpointed to the shared checkpoint folder, which cuts lineage so that a
-lost executor recomputes one phase, not the whole chain.
-
-Full updates and patches of an order are applied together, field by field in
-request-id order, exactly as a serial replay would. Known difference from a strictly
-serial replay: creates are validated against the tables as they were before the log (as
-the create jobs are), and a change or delete is checked against the state after all
-creates rather than the state at its own arrival.
+The replay gives the tables that applying one call after another would give; see
+``haulage.operators.replay``. Tables that no accepted call touches are passed on as they are.
 """
 
 from __future__ import annotations
@@ -22,9 +12,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from haulage.operators import changes, events, inserts, quality
+from haulage.operators import changes, events, quality, replay
 from haulage.plans.snapshot import REPORTS
 from haulage.session import ensure_checkpoint_dir, scratch_path
+from haulage.sources.api import DELETE
 from haulage.sources.schemas import OPERATIONAL
 from haulage.sources.sinks import write_table, write_tables
 from haulage.sources.tables import Tables, read_tables
@@ -37,38 +28,16 @@ def _checkpointed(t: Tables, frames: dict[str, DataFrame]) -> Tables:
 
 
 def apply_api_requests(t: Tables) -> tuple[Tables, DataFrame, DataFrame]:
-    """Replay every call of ``t.api_requests`` onto the nine tables.
+    """Replay every call of ``t.api_requests`` onto the nine tables in arrival order.
 
     Returns the next tables, the rejected calls (with reasons) and a summary of
-    ``phase, accepted`` rows per phase."""
+    ``phase, accepted`` rows per kind of call."""
     ensure_checkpoint_dir(t.spark)
-    rejects, summary = [], []
-
-    def record(phase: str, result) -> None:
-        rejects.append(result.rejects.select(*changes.REJECT_COLUMNS))
-        summary.append(result.changes.agg(F.count(F.lit(1)).alias("accepted"))
-                       .select(F.lit(phase).alias("phase"), "accepted"))
-
-    created = {}
-    for entity, spec in inserts.INSERT_SPECS.items():
-        result = inserts.insert_rows(t, spec)
-        record(f"create {entity}", result)
-        if not result.changes.isEmpty():
-            created.update(result.tables)
-    state = _checkpointed(t, created)
-    phases = [("update and patch orders", changes.order_updates)]
-    phases += [(f"replace {entity}", (lambda e: lambda s: changes.replace_rows(s, e))(entity))
-               for entity in changes.REPLACE_FORMS]
-    for phase, op in (*phases, ("driver availability", changes.set_driver_availability),
-                      ("deactivate employees and routes", changes.deactivate_employees_routes),
-                      ("delete with cascade", changes.delete_rows_cascade)):
-        result = op(state)
-        record(phase, result)
-        # A phase that accepted nothing leaves its tables as they were: no rewrite.
-        if not result.changes.isEmpty():
-            state = _checkpointed(state, result.tables)
-    return (state, reduce(lambda a, b: a.unionByName(b), rejects),
-            reduce(lambda a, b: a.unionByName(b), summary))
+    after, calls = replay.replay(t)
+    removing = (F.col("action") == DELETE) & F.col("entity").isin(*replay.REMOVED)
+    phase = F.when(removing, "delete with cascade").otherwise(F.concat_ws(" ", "action", "entity"))
+    summary = calls.where("ok").groupBy(phase.alias("phase")).agg(F.count(F.lit(1)).alias("accepted"))
+    return _checkpointed(t, after), calls.where("not ok").select(*changes.REJECT_COLUMNS), summary
 
 
 def _row_counts(before: Tables, after: Tables) -> DataFrame:
