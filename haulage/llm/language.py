@@ -11,7 +11,7 @@ and scoring a text is a walk down a few tables for all its bytes at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 
 #: Bytes of the longest coded string: a byte and up to three before it.
 DEPTH = 4
-#: Texts per language, and bytes of each, that the trees are trained on at most. More
-#: sharpens rare contexts only.
-TEXTS_PER_LANGUAGE, BYTES_PER_TEXT = 400, 4096
+#: Texts per language that the trees are trained on at most, each one whole. More sharpens
+#: rare contexts only.
+TEXTS_PER_LANGUAGE = 400
+#: Bytes that are counted or coded at once; longer texts are worked through in parts.
+PART = 1 << 19
 #: A string seen less often than this in all languages is left to its shorter contexts.
 FEWEST = 3
 UNKNOWN = "und"
@@ -59,9 +61,22 @@ def hash_sample(rows: DataFrame, id_col: str, kind_col: str, most: dict | int) -
         "_place", "_zeros", "_row")
 
 
-def _bytes(text: str) -> np.ndarray:
-    """Lower-cased UTF-8 with a space at either end."""
-    return np.frombuffer(f" {text.lower()} ".encode(), np.uint8)
+def _pieces(texts: Iterable[str], overlap: int) -> Iterator[list[tuple[int, int, np.ndarray]]]:
+    """Lower-cased UTF-8 of the texts with a space at either end, as lists of pieces that
+    hold about ``PART`` bytes: the text's number, how many bytes the piece repeats from the
+    one before it, and its bytes."""
+    held, size = [], 0
+    for number, text in enumerate(texts):
+        raw = np.frombuffer(f" {text.lower()} ".encode(), np.uint8)
+        for at in range(0, len(raw), PART):
+            repeated = min(at, overlap)
+            held.append((number, repeated, raw[at - repeated:at + PART]))
+            size += len(held[-1][2])
+            if size >= PART:
+                yield held
+                held, size = [], 0
+    if held:
+        yield held
 
 
 @dataclass
@@ -78,14 +93,19 @@ class LanguageModel:
 
     def code_lengths(self, texts: list[str]) -> np.ndarray:
         """Bits that each language needs for each text: one row per text."""
-        if not texts:
-            return np.zeros((0, len(self.languages)))
-        raw = [_bytes(text) for text in texts]
-        ends = np.cumsum([len(x) for x in raw])
-        symbol = self.letters[np.concatenate(raw)]
-        starts = np.concatenate([[0], ends[:-1]])
+        out = np.zeros((len(texts), len(self.languages)))
+        for pieces in _pieces(texts, len(self.children) - 1):
+            lengths = [len(piece) for _, _, piece in pieces]
+            starts = np.cumsum([0, *lengths[:-1]])
+            bits = self._bits(self.letters[np.concatenate([piece for _, _, piece in pieces])], starts)
+            for start, (_, repeated, _) in zip(starts, pieces):
+                bits[start:start + repeated] = 0
+            np.add.at(out, [number for number, _, _ in pieces], np.add.reduceat(bits, starts, axis=0, dtype=np.float64))
+        return out
+
+    def _bits(self, symbol: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The code length of each byte per language."""
         node = np.zeros(len(symbol), np.int32)  # of the string that ends at each byte
-        bits = np.zeros((len(symbol), len(self.languages)), np.float32)
         for k, children in enumerate(self.children):
             context = np.concatenate([[0], node[:-1]]).astype(np.int32)  # ends one byte earlier
             if k:
@@ -98,7 +118,7 @@ class LanguageModel:
             known = context > 0
             bits = np.where(found[:, None], self.cost[k][node],
                             bits + np.where(known[:, None], self.escape[k][context], 0))
-        return np.add.reduceat(bits, starts, axis=0, dtype=np.float64)
+        return bits
 
     def predict(self, texts: list[str | None]) -> pd.DataFrame:
         """``lang`` and ``score`` of each text; the score is the chance of the language
@@ -116,69 +136,104 @@ class LanguageModel:
             "score": np.where(lettered, score, 0.0)})
 
 
-def train(samples: dict[str, list[str]], depth: int = DEPTH, fewest: int = FEWEST) -> LanguageModel:
-    """Build the trees from texts per language, level by level."""
-    languages = sorted(lang for lang, texts in samples.items() if texts)
+def string_counts(texts: Iterable[str], depth: int = DEPTH) -> pd.DataFrame:
+    """How often the texts have each byte string of up to ``depth`` bytes: ``length``,
+    ``string`` (its bytes as one number, the first one highest) and ``n``."""
+    found = [pd.DataFrame({"length": [], "string": [], "n": []}, dtype=np.int64)]
+    for pieces in _pieces(texts, depth - 1):
+        for length in range(1, depth + 1):
+            strings = []
+            for _, repeated, piece in pieces:
+                # a string counts where it ends, and repeated bytes have been counted
+                first = max(repeated, length - 1)
+                ends = np.zeros(max(len(piece) - first, 0), np.int64)
+                for k in range(length if len(ends) else 0):
+                    at = first - length + 1 + k
+                    ends = ends << 8 | piece[at:at + len(ends)]
+                strings.append(ends)
+            string, n = np.unique(np.concatenate(strings), return_counts=True)
+            found.append(pd.DataFrame({"length": length, "string": string, "n": n}))
+    return pd.concat(found).groupby(["length", "string"], as_index=False)["n"].sum()
+
+
+def grow(counts: pd.DataFrame, depth: int = DEPTH, fewest: int = FEWEST) -> LanguageModel:
+    """Build the trees level by level from the string counts of each ``lang``."""
+    languages = sorted(counts["lang"].unique())
     if not languages:
         return LanguageModel([], np.zeros(256, np.int32), [], [], [])
-    raw = [[_bytes(text) for text in samples[lang]] for lang in languages]
     seen = np.zeros(256, bool)
-    for texts in raw:
-        seen[np.concatenate(texts)] = True
+    seen[counts.loc[counts["length"] == 1, "string"]] = True
     letters = np.where(seen, np.cumsum(seen), 0).astype(np.int32)
-    width, n = int(letters.max(initial=0)) + 1, len(languages)
-    symbols = [letters[np.concatenate(texts)] for texts in raw]
-    starts = [np.cumsum([0] + [len(x) for x in texts[:-1]]) for texts in raw]
-    nodes = [np.zeros(len(x), np.int32) for x in symbols]
+    width, n = int(letters.max()) + 1, len(languages)
     model = LanguageModel(languages, letters, [], [], [])
-    suffix, lower, size = np.zeros(1, np.int64), np.full((width + 1, n), np.log2(width + 1)), 1
-    for level in range(depth):
-        keys = []
-        for column in range(n):
-            context = np.concatenate([[0], nodes[column][:-1]]).astype(np.int64)
-            context[starts[column]] = 0
-            usable = context > 0 if level else slice(None)
-            keys.append((context * width + symbols[column])[usable])
-        strings = np.unique(np.concatenate(keys)) if level else np.arange(width)
-        counts = np.stack([np.bincount(np.searchsorted(strings, k), minlength=len(strings)) for k in keys], 1)
-        of, byte = np.divmod(strings, width)
+    names = np.zeros(0, np.int64)  # strings one byte shorter that have a node, in its order
+
+    def nodes(strings: np.ndarray, length: int) -> np.ndarray:
+        if length == 1:
+            return letters[strings] + 1
+        at = np.minimum(np.searchsorted(names, strings), len(names) - 1)
+        return np.where(names[at] == strings, at + 1, 0) if len(names) else np.zeros(len(strings), np.int64)
+
+    lower, size = np.full((width + 1, n), np.log2(width + 1)), 1
+    for length in range(1, depth + 1):
+        level = counts[counts["length"] == length]
+        string, row = np.unique(level["string"].to_numpy(), return_inverse=True)
+        seen_here = np.zeros((len(string), n))
+        np.add.at(seen_here, (row, np.searchsorted(languages, level["lang"].to_numpy(str))), level["n"].to_numpy())
+        byte = letters[string & 255]
+        if length == 1:  # every letter has a node, and so has any other byte
+            string, byte, seen_here = np.arange(width), np.arange(width), np.concatenate([np.zeros((1, n)), seen_here])
+            of = shorter = np.zeros(width, np.int64)
+        else:
+            of = nodes(string >> 8, length - 1)
+            string, byte, seen_here, of = (x[of > 0] for x in (string, byte, seen_here, of))
         total, kinds = np.zeros((size, n)), np.zeros((size, n))
-        np.add.at(total, of, counts)
-        np.add.at(kinds, of, counts > 0)
+        np.add.at(total, of, seen_here)
+        np.add.at(kinds, of, seen_here > 0)
         # a context escapes as often as it met a new byte, and once more for those to come
         whole = total + kinds + 1
         escape = np.log2(whole / (kinds + 1))
-        kept = counts.sum(1) >= (fewest if level else 0)
-        counts, of, byte = counts[kept], of[kept], byte[kept]
+        if length > 1:
+            kept = seen_here.sum(1) >= fewest
+            string, byte, seen_here, of = (x[kept] for x in (string, byte, seen_here, of))
+            # the same string without its first byte: its price follows an escape
+            shorter = nodes(string & (1 << 8 * (length - 1)) - 1, length - 1)
         children = np.zeros((size, width), np.int32)
         children[of, byte] = np.arange(1, len(of) + 1)
-        # the same string without its first byte, one level up: its price follows an escape
-        shorter = model.children[-1][suffix[of], byte] if level else byte
-        cost = np.where(counts > 0, np.log2(whole[of] / np.maximum(counts, 1)), escape[of] + lower[shorter])
+        cost = np.where(seen_here > 0, np.log2(whole[of] / np.maximum(seen_here, 1)), escape[of] + lower[shorter])
         model.children.append(children)
         model.escape.append(escape.astype(np.float32))
         lower = np.concatenate([np.zeros((1, n)), cost])
         model.cost.append(lower.astype(np.float32))
-        suffix, size = np.concatenate([[0], shorter if level else np.zeros(len(of), np.int64)]), len(of) + 1
-        for column in range(n):
-            context = np.concatenate([[0], nodes[column][:-1]])
-            context[starts[column]] = 0
-            nodes[column] = children[context, symbols[column]]
+        names, size = string, len(of) + 1
     return model
 
 
+def train(samples: dict[str, list[str]], depth: int = DEPTH, fewest: int = FEWEST) -> LanguageModel:
+    """Build the trees from texts per language."""
+    counts = [string_counts(texts, depth).assign(lang=lang) for lang, texts in samples.items() if texts]
+    return grow(pd.concat(counts) if counts else pd.DataFrame({"lang": []}), depth, fewest)
+
+
 def train_on(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-             texts_per_language: int = TEXTS_PER_LANGUAGE, bytes_per_text: int = BYTES_PER_TEXT) -> LanguageModel:
+             texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Train on a bounded sample of labelled texts: of each language the first in the order
-    of a hash of their ids, never one that is held out."""
-    usable = docs.select(F.col(id_col).alias("id"), F.substring(text_col, 1, bytes_per_text).alias("text"),
-                         F.col(lang_col).alias("lang"))
+    of a hash of their ids, never one that is held out.
+
+    Spark counts their strings. Only the counts of different strings reach the driver, which
+    grow with the variety of the texts and hardly with their length."""
+    usable = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     usable = usable.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}") & ~held_out(F.col("id")))
     sample = hash_sample(usable, "id", "lang", texts_per_language)
-    texts: dict[str, list[str]] = {}
-    for row in sample.select("lang", "text").collect():
-        texts.setdefault(row.lang, []).append(row.text)
-    return train(texts)
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for lang, rows in batch.groupby("lang"):
+                yield string_counts(rows["text"]).assign(lang=lang)
+
+    counts = sample.select("lang", "text").mapInPandas(counted, "length long, string long, n long, lang string").groupBy(
+        "lang", "length", "string").agg(F.sum("n").alias("n"))
+    return grow(counts.toPandas())
 
 
 def predicted_language(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
@@ -189,8 +244,7 @@ def predicted_language(spark: SparkSession, text: Column, model: LanguageModel)
     @F.pandas_udf("lang string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            parts = [shared.value.predict(texts.iloc[at:at + 128].tolist()) for at in range(0, len(texts), 128)]
-            yield pd.concat(parts) if parts else pd.DataFrame({"lang": [], "score": []})
+            yield shared.value.predict(texts.tolist())
 
     return predict(text)
 

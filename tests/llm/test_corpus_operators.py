@@ -151,6 +151,14 @@ def test_token_files_round_trip(spark, docs, vocabulary, tmp_path):
         start += len(want)
 
 
+def test_token_files_keep_large_ids_beside_none(spark, vocabulary, tmp_path):
+    ids = [None, (1 << 60) + 1, (1 << 60) + 3]
+    table = spark.createDataFrame([(i, "x") for i in ids], "doc_id long, text string").coalesce(1)
+    token_files.write_token_files(table, f"{tmp_path}/ids", vocabulary("byte_bpe_50k.json"))
+    found = token_files.read_token_files(spark, f"{tmp_path}/ids").orderBy("start").collect()
+    assert [(r.doc_id, r.start) for r in found] == [(i, 2 * n) for n, i in enumerate(ids)]
+
+
 def test_damaged_segment_is_noticed():
     payload = token_files.encode_ids(np.arange(5000, dtype=np.uint16) % 700)
     assert (token_files.decode_ids(payload) == np.arange(5000) % 700).all()
@@ -182,6 +190,20 @@ def test_language_of_unseen_texts():
     assert list(language.train({}).predict(["x"])["lang"]) == [language.UNKNOWN]
 
 
+def test_language_is_learnt_from_whole_texts(spark, monkeypatch):
+    # the second language only shows after a long beginning that both share
+    shared = "12 34 " * 2000
+    rows = [(n, shared + " ".join(w + end for w in words(n, 60)), lang) for n in range(60)
+            for lang, end in ((("aa", "ing"), ("bb", "ción"))[n % 2],)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train_on(table)
+    lengths = model.code_lengths([text for _, text, _ in rows])
+    assert list(lengths.argmin(1)) == [n % 2 for n in range(60)]
+    monkeypatch.setattr(language, "PART", 37)  # parts of a text cost what the whole does
+    assert abs(model.code_lengths([text for _, text, _ in rows]) - lengths).max() < 1e-3
+    assert language.train_on(table.limit(0)).languages == []
+
+
 def test_toxicity_of_unseen_texts():
     clean = [" ".join(words(n, 80)) for n in range(300)]
     # the insults are made up for the test
