@@ -149,7 +149,8 @@ def write_token_files(docs: DataFrame, out: str, vocabulary: str, id_col: str =
             yield segment_row()
 
     ordered = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-               .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
+               .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+               .withColumn("doc_id", F.col("doc_id").cast("string")))  # pandas rounds large numbers beside nulls
     ordered.mapInPandas(segments, SEGMENTS).write.parquet(out)
 
 
@@ -175,12 +176,14 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 for at in range(0, len(counts), 4096):
                     some = slice(at, at + 4096)
                     yield pd.DataFrame({
-                        "doc_id": pd.array([None if pd.isna(i) else i for i in row.doc_ids[some]], "Int64"),
+                        "doc_id": row.doc_ids[some],
                         "start": row.start + first[some], "n_tokens": counts[some],
                         "ids": [ids[a:b].tobytes() for a, b in zip(first[some], ends[some])]})
 
-    return files.drop("n_tokens").join(starts, ["part", "segment"]).mapInPandas(
-        documents, "doc_id long, start long, n_tokens long, ids binary")
+    named = files.drop("n_tokens").withColumn("doc_ids", F.col("doc_ids").cast("array<string>"))
+    return named.join(starts, ["part", "segment"]).mapInPandas(
+        documents, "doc_id string, start long, n_tokens long, ids binary").withColumn(
+        "doc_id", F.col("doc_id").cast("long"))
 
 
 def token_file_index(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
