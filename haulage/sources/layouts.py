@@ -15,10 +15,14 @@ row becomes one shipment and one delivery sharing its id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+import os
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from haulage.functions.labels import normalize_priority, normalize_status
 from haulage.sources.schemas import SPECS
+from haulage.sources.sinks import write_tables
 
 #: Singular table names of the older layouts and their canonical tables.
 SINGULAR_NAMES = {
@@ -76,3 +80,14 @@ def conform_merged(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     if "delivery" in tables:
         out.update(split_merged_delivery(tables["delivery"]))
     return out
+
+
+def write_conformed(spark: SparkSession, layouts: dict[str, dict[str, DataFrame]], out_dir: str) -> DataFrame:
+    """Write the converted tables of each layout to a folder of its own in ``out_dir``.
+    Returns ``layout, table_name, rows``, counted from what was written."""
+    counts = []
+    for layout, tables in layouts.items():
+        for name, path in write_tables(tables, os.path.join(out_dir, layout)).items():
+            counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+                          .select(F.lit(layout).alias("layout"), F.lit(name).alias("table_name"), "rows"))
+    return reduce(lambda a, b: a.unionByName(b), counts)
