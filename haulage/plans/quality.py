@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulage.operators import quality
 from haulage.session import scratch_path
+from haulage.sources.schemas import OPERATIONAL
 from haulage.sources.sinks import write_table, write_tables
-from haulage.sources.tables import read_tables
+from haulage.sources.tables import read_stored_types, read_tables
 
 
 def check_required(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,7 +18,7 @@ def check_required(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_types(spark: SparkSession, folder: str) -> DataFrame:
     """Over-long text and out-of-range numbers."""
-    return quality.check_types(read_tables(spark, folder))
+    return quality.check_types(read_stored_types(spark, folder, [s.name for s in OPERATIONAL]))
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:

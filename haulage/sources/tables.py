@@ -72,6 +72,12 @@ def read_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> Table
     return Tables(spark, folder, fmt=fmt)
 
 
+def read_stored_types(spark: SparkSession, folder: str, names: Iterable[str]) -> Tables:
+    """Tables under the types that their files have, for checks of whether the values fit
+    the declared ones; read under those, a value that is too large would fail or be lost."""
+    return Tables(spark, folder, {name: spark.read.parquet(table_path(folder, name)) for name in names})
+
+
 def tables_from_frames(spark: SparkSession, **frames: DataFrame) -> Tables:
     """A bundle built from DataFrames already in hand (tests, derived states)."""
     return Tables(spark, None, frames)
