@@ -6,9 +6,11 @@ reports its violations as ``table_name, rule, column_name, key`` (``key`` is the
 primary key), so the checks stack into one audit table.
 
 Scale notes: repeated values are found with a grouped count (partial counts per task,
-so a value held by a third of the rows is still counted in parallel) and only the
-repeated values are joined back; nulls are filtered before any grouping, so the many
-rows with no e-mail never meet in one task. References are checked with anti joins.
+so a value held by a third of the rows is still counted in parallel); nulls are filtered
+before any grouping, so the many rows with no e-mail never meet in one task. References
+and parent keys are grouped together. Repeated and missing values are stored before the
+rows holding them are looked up, so that Spark knows how few they are and sends them to
+the rows instead of sorting all rows.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from haulage.functions.labels import (
     DELIVERY_STATUSES, ORDER_STATUSES, PRIORITIES, SHIPMENT_STATUSES, VEHICLE_TYPES,
     normalize_priority, normalize_status, sql_normalize_priority, sql_normalize_status,
 )
+from haulage.session import Scratch
 from haulage.sources.schemas import ALL_SCHEMAS, OPERATIONAL, SPECS, TableSpec
 from haulage.sources.tables import Tables
 
@@ -113,13 +116,20 @@ def check_unique(t: Tables) -> DataFrame:
             .select("table_name", F.lit(UNIQUE).alias("rule"), "column_name", "key").distinct())
 
 
+def absent_values(refs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The distinct ``parent, value`` of ``refs`` that ``keys`` does not hold. Both are
+    grouped together: a value that very many rows name is one row per task from the start,
+    and nothing is sorted."""
+    return (refs.select("parent", "value", F.lit(False).alias("held"))
+            .unionByName(keys.select("parent", "value", F.lit(True).alias("held")))
+            .groupBy("parent", "value").agg(F.max("held").alias("held")).where(~F.col("held")).drop("held"))
+
+
 def check_foreign_keys(t: Tables) -> DataFrame:
     """References to parent rows that do not exist (a null reference passes).
 
-    All references of the nine tables are stacked as ``(parent, value)``. The distinct
-    referenced values are checked against the stacked parent keys with one anti join
-    (de-duplicating first folds a value used by a third of the rows into one row before
-    the shuffle), and only the rows naming a missing value are picked out afterwards."""
+    All references of the nine tables are stacked as ``(parent, value)``, the values without
+    a parent row are found first, and only the rows naming one are picked out afterwards."""
     refs = []
     for spec in OPERATIONAL:
         if spec.references:  # one pass over the table for all its references
@@ -131,7 +141,7 @@ def check_foreign_keys(t: Tables) -> DataFrame:
     parents = sorted({parent for spec in OPERATIONAL for _, parent in spec.references})
     keys = _union([t[p].select(F.lit(p).alias("parent"), F.col(SPECS[p].key).alias("value")) for p in parents])
     stacked = _union(refs)
-    missing = stacked.select("parent", "value").distinct().join(keys, ["parent", "value"], "left_anti")
+    missing = Scratch(t.spark, "foreign-keys").written(absent_values(stacked, keys), "missing")
     return (stacked.join(missing, ["parent", "value"], "left_semi")
             .select("table_name", F.lit(FOREIGN_KEY).alias("rule"), "column_name", "key"))
 

@@ -337,3 +337,17 @@ def test_business_numbers_with_a_prefix(spark):
                api_requests=[_call(1, "POST", "/api/orders", body), _call(2, "POST", "/api/orders", body)])
     got = sorted((r.order_id, r.order_number) for r in inserts.insert_rows(t, spec).changes.collect())
     assert got == [(123456, "ORD-123456"), (123457, "ORD-123457")]
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_broken_references_are_found_without_sorting_all_rows(spark):
+    t = bundle(spark, employees=[dict(employee_id=1)], warehouses=[dict(warehouse_id=1), dict(warehouse_id=2, manager_id=1)],
+               customers=[dict(customer_id=1)], freight_orders=[_order(1, "1"), _order(2, "1", customer_id=7), _order(3, "1", customer_id=7)],
+               deliveries=[dict(delivery_id=5, shipment_id=1), dict(delivery_id=6)])
+    found = quality.check_foreign_keys(t)
+    assert "SortMergeJoin" not in _plan(found)
+    assert sorted((r.table_name, r.column_name, r.key) for r in found.collect()) == [
+        ("deliveries", "shipment_id", 5), ("freight_orders", "customer_id", 2), ("freight_orders", "customer_id", 3)]
