@@ -112,6 +112,7 @@ def check_unique(t: Tables) -> DataFrame:
     stacked = _stacked_values(t, lambda spec: (spec.key, *spec.unique))
     repeated = (stacked.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
                 .where(F.col("n") > 1).drop("n"))
+    repeated = Scratch(t.spark, "unique-values").written(repeated, "repeated")
     return (stacked.join(repeated, ["table_name", "column_name", "value"], "left_semi")
             .select("table_name", F.lit(UNIQUE).alias("rule"), "column_name", "key").distinct())
 

@@ -351,3 +351,13 @@ def test_broken_references_are_found_without_sorting_all_rows(spark):
     assert "SortMergeJoin" not in _plan(found)
     assert sorted((r.table_name, r.column_name, r.key) for r in found.collect()) == [
         ("deliveries", "shipment_id", 5), ("freight_orders", "customer_id", 2), ("freight_orders", "customer_id", 3)]
+
+
+def test_an_audit_sorts_no_table(spark):
+    t = bundle(spark, freight_orders=[_order(1, "1", order_number="A", warehouse_id=None), _order(2, "1", order_number="A"), _order(2, "1")])
+    found = quality.data_quality_audit(t)
+    assert "SortMergeJoin" not in _plan(found)
+    assert sorted((r.rule, r.column_name, r.key) for r in found.collect()) == [
+        ("foreign_key", "customer_id", 1), ("foreign_key", "customer_id", 2), ("foreign_key", "customer_id", 2),
+        ("foreign_key", "warehouse_id", 2), ("foreign_key", "warehouse_id", 2), ("required", "warehouse_id", 1),
+        ("unique", "order_id", 2), ("unique", "order_number", 1), ("unique", "order_number", 2)]
