@@ -5,7 +5,9 @@ from decimal import Decimal as D
 
 from haulage.operators import changes, dashboards, drivers, events, fleet, orders, quality, shipments
 from haulage.operators import inserts
+from haulage.plans.snapshot import validate_table
 from haulage.sources.display import format_for_display
+from haulage.sources.schemas import SPECS
 from frames import bundle
 
 T0 = dt.datetime(2024, 3, 5, 7, 8, 9)
@@ -361,3 +363,13 @@ def test_an_audit_sorts_no_table(spark):
         ("foreign_key", "customer_id", 1), ("foreign_key", "customer_id", 2), ("foreign_key", "customer_id", 2),
         ("foreign_key", "warehouse_id", 2), ("foreign_key", "warehouse_id", 2), ("required", "warehouse_id", 1),
         ("unique", "order_id", 2), ("unique", "order_number", 1), ("unique", "order_number", 2)]
+
+
+def test_rows_are_validated_where_they_are(spark):
+    t = bundle(spark, freight_orders=[_order(1, "1")], vehicles=[dict(vehicle_id=1)], drivers=[dict(driver_id=1)],
+               delivery_routes=[dict(route_id=1)],
+               shipments=[_shipment(1, 1), _shipment(2, 9), _shipment(3, 1, shipment_number="S1"), _shipment(4, 1), _shipment(4, 1)])
+    checked = validate_table(t.shipments, SPECS["shipments"], {p: t[p] for _, p in SPECS["shipments"].references})
+    assert "SortMergeJoin" not in _plan(checked)
+    assert sorted((r.shipment_id, *r.reasons) for r in checked.collect()) == [
+        (1,), (2, "foreign_key:order_id"), (3, "unique:shipment_number"), (4,), (4, "unique:shipment_id")]
