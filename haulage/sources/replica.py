@@ -12,9 +12,11 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from haulage.session import Scratch
+
 PART = "first_key"
 #: Keys in one stored part, the smallest unit that is rewritten, and in one compared block.
 PART_KEYS = 1 << 20
@@ -33,7 +35,7 @@ def store_replica(frame: DataFrame, key: str, path: str, part_keys: int = PART_K
 
 def _stored(spark: SparkSession, path: str, schema: StructType, key: str) -> DataFrame:
     return (spark.read.schema(StructType([*schema.fields, StructField(PART, LongType())])).parquet(path)
-            .where(F.col(key).isNotNull()))  # a part without rows is stored as one row without a key
+            .where(F.col(key).isNotNull()))  # parts that lost rows also hold one without a key
 
 
 def read_replica(spark: SparkSession, path: str, schema: StructType, key: str) -> DataFrame:
@@ -57,7 +59,8 @@ def differing_rows(source: DataFrame, replica: DataFrame, key: str, block_keys:
     columns = source.columns
     blocks = (_digests(source, key, block_keys).withColumnRenamed("digest", "ours")
               .join(_digests(replica, key, block_keys), "block", "full")
-              .where(~F.col("ours").eqNullSafe(F.col("digest"))).select("block").checkpoint())
+              .where(~F.col("ours").eqNullSafe(F.col("digest"))).select("block"))
+    blocks = Scratch(source.sparkSession, "replica-blocks").written(blocks, "blocks")  # few, so no row moves to meet them
 
     def rows(frame: DataFrame, name: str) -> DataFrame:
         return (frame.select(F.col(key).alias("id"), _first_key(key, block_keys).alias("block"), F.struct(*columns).alias("row"))
@@ -75,12 +78,15 @@ def apply_rows(changes: DataFrame, path: str, schema: StructType, key: str, part
     hold one of them."""
     spark = changes.sparkSession
     changes = changes.withColumn(PART, _first_key("id", part_keys))
-    kept = (_stored(spark, path, schema, key).join(changes.select(PART).distinct(), PART, "left_semi")
-            .join(changes.select(F.col("id").alias(key)), key, "left_anti").select(*schema.names, PART))
-    rows = kept.unionByName(changes.where("action <> 'delete'").select("row.*", PART))
-    # Only parts with rows are replaced, so one that loses its last row gets a row without a key.
-    emptied = changes.where("action = 'delete'").select(PART).distinct().join(rows.select(PART), PART, "left_anti")
-    (rows.unionByName(emptied, allowMissingColumns=True).repartition(PART)
+    parts = Scratch(spark, "replica-parts").written(changes.groupBy(PART).agg(F.max(F.col("action") == "delete").alias("loses")), "parts")
+    old = _stored(spark, path, schema, key).join(parts, PART, "left_semi")
+    rows = (old.select(F.col(key).alias("id"), F.struct(*schema.names).alias("row"), PART, F.lit(False).alias("sent"))
+            .unionByName(changes.select("id", "row", PART, F.lit(True).alias("sent"))))
+    # Rows move once, to the part that they are written to; there a sent row replaces the old one.
+    rows = (rows.repartition(PART).withColumn("changed", F.max("sent").over(Window.partitionBy(PART, "id")))
+            .where("sent = changed and row is not null").select("row.*", PART))
+    # Only parts with rows are replaced, so one that may lose its last row gets a row without a key.
+    (rows.unionByName(parts.where("loses").select(PART), allowMissingColumns=True)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(path))
 
 

@@ -42,3 +42,11 @@ def test_repeated_rows_and_empty_tables(spark, tmp_path):
     for n, (source, want) in enumerate([(none, {}), (rows, {1: "insert", 2: "insert"}), (rows, {}), (none, {1: "delete", 2: "delete"}), (none, {})]):
         report = replica.sync_tables({"things": source}, {"things": "id"}, str(tmp_path), f"{tmp_path}/sent{n}")
         assert {r.id: r.action for r in report.collect()} == want
+
+
+def test_rows_do_not_move_to_meet_the_blocks_that_differ(spark):
+    rows = spark.createDataFrame([(1, "a", 1), (2, "b", None)], SCHEMA)
+    changes = replica.differing_rows(rows, rows.where("id = 1"), "id", 1)
+    joins = [line for line in changes._jdf.queryExecution().executedPlan().toString().splitlines() if "LeftSemi" in line]
+    assert joins and all("BroadcastHashJoin" in line for line in joins)
+    assert [(r.id, r.action) for r in changes.collect()] == [(2, "insert")]
