@@ -27,9 +27,11 @@ PERCENT = 80
 #: Largest size of the first bands; later ones grow by half. The first is signed by one
 #: segment and its one-deletion neighbourhood.
 BANDS = [7, 15, 31, 63, 127]
-#: Shingles count as common if this many different texts among about SAMPLED have them; at
+#: Shingles count as common if this many texts have them, and this many of every AMONG; at
 #: most so many, the most frequent. They only steer the cost, never what is found.
-COMMON, SAMPLED, MOST_COMMON = 8, 10_000, 200_000
+COMMON, AMONG, MOST_COMMON = 8, 10_000, 200_000
+#: Shingles that a task counts at once.
+COUNTED = 1 << 22
 #: Bytes that one step of comparing parity bits reads.
 COMPARED_BYTES = 1 << 24
 
@@ -41,20 +43,34 @@ def _bands(largest: int) -> list[int]:
     return tops
 
 
+def _frequent(sets: list[np.ndarray]) -> pa.RecordBatch:
+    """Shingles and in how many sets they are, but for those far too rare to be common."""
+    shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
+    some = counts >= max(2, COMMON * len(sets) // (4 * AMONG))
+    return pa.RecordBatch.from_arrays([pa.array(shingles[some].view(np.int64)), pa.array(counts[some], pa.int64())], ["shingle", "texts"])
+
+
 def common_shingles(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """Hashes of the shingles that many texts share, ascending."""
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of the shingles that many texts share, ascending. All texts are counted, copies
+    that a task meets together once."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = {}, 0
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
-                sets = shingle_sets(contents(batch.columns[0].slice(at, 256)), SHINGLE_WORDS)
-                yield pa.RecordBatch.from_arrays([pa.array([set_number(s) for s in sets], pa.int64()),
-                                                  pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["class", "shingles"])
-
-    share = SAMPLED / max(docs.count(), 1)
-    some = docs.where(F.pmod(F.xxhash64(text_col), F.lit(1 << 30)) < int(share * (1 << 30))).select(text_col)
-    counts = (some.mapInArrow(read, "class long, shingles array<long>").dropDuplicates(["class"])
-              .select(F.explode("shingles").alias("shingle")).groupBy("shingle").count().where(F.col("count") >= COMMON))
-    found = counts.orderBy(F.desc("count"), "shingle").limit(MOST_COMMON).select("shingle").toPandas()["shingle"]
+                for s in shingle_sets(contents(batch.columns[0].slice(at, 256)), SHINGLE_WORDS):
+                    if len(s) and (number := set_number(s)) not in held:
+                        held[number] = s
+                        size += len(s)
+                if size >= COUNTED:
+                    yield _frequent(list(held.values()))
+                    held, size = {}, 0
+        if held:
+            yield _frequent(list(held.values()))
+
+    least = max(COMMON, COMMON * docs.count() // AMONG)
+    counts = (docs.select(text_col).mapInArrow(count, "shingle long, texts long")
+              .groupBy("shingle").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= least))
+    found = counts.orderBy(F.desc("texts"), "shingle").limit(MOST_COMMON).select("shingle").toPandas()["shingle"]
     return np.sort(found.to_numpy(np.int64).view(np.uint64))
 
 

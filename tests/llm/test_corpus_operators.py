@@ -325,3 +325,11 @@ def test_one_copy_of_a_text_stays_also_of_repeated_rows(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string")
     found = sorted(((r.text or "").lower(), r.doc_id) for r in corpus_pipeline.drop_copies(spark, table, "").collect())
     assert found == [("", None), ("a b", 1), ("c", 2)]
+
+
+def test_common_passages_are_counted_in_all_texts(spark):
+    # made-up texts: each of 20 passages is in 34 or 35 of 40,000
+    docs = spark.range(0, 40_000, 1, 4).selectExpr(
+        "concat(if(id % 1170 < 20, concat_ws(' ', transform(array('a', 'b', 'c', 'd', 'e'), x -> concat(x, id % 1170))), ''), ' u', id) as text")
+    passages = shingles.shingle_sets([" ".join(f"{x}{k}" for x in "abcde").encode() for k in range(20)], 5)
+    assert near_dedup.common_shingles(docs).tolist() == sorted(int(s[0]) for s in passages)
