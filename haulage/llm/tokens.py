@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 from unicodedata import is_normalized
 
@@ -30,10 +31,13 @@ def default_vocabulary(name: str) -> str:
 #: Words of letters, each with at most one mark behind it, on lines of their own.
 PLAIN = re.compile(r" ?[^\W\d_]+[.,]?(?:\n[^\W\d_]+[.,]?)*")
 PARTS = re.compile(r" ?[^\W\d_]+|[.,\n]")
+#: A space that white space or the end follows.
+LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 #: Byte-level vocabularies name a byte by the character of that number where it is
 #: printable; the others get the characters from 256 on, in order.
 _HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
 BYTE_NAMES = {byte: 256 + n for n, byte in enumerate(_HIDDEN)}
+SPACE_NAME = chr(BYTE_NAMES[32])
 
 
 class TextEncoder:
@@ -47,6 +51,7 @@ class TextEncoder:
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
         self.library.no_padding()
+        self.model = self.library.model
         if self.library.get_vocab_size() > 1 << 16:
             raise ValueError(f"{path}: more than 65,536 ids")
         added = [t.content for t in self.library.get_added_tokens_decoder().values()]
@@ -61,28 +66,24 @@ class TextEncoder:
     def _pieces(self, text: str) -> list[str]:
         if self.word_ends:
             return text.replace("\n", " ").split(" ")
+        if LOOSE_SPACE.search(text):  # white space before white space stays together
+            return re.split(r"(?= \S)", text)
         first, *rest = text.split(" ")
-        pieces = [first] if first else []
-        for piece in rest:
-            if not piece or piece[0].isspace():  # white space before white space stays together
-                return re.split(r"(?= \S)", text)
-        return pieces + [" " + piece for piece in rest]
+        pieces = [" " + piece for piece in rest]
+        return [first, *pieces] if first else pieces
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        kept, out, waiting = self.kept, [], {}
-        cut = []
+        kept, cut = self.kept, []
         for text in texts:
             text = text or ""
             cut.append([text] if self.special.search(text) else self._pieces(text))
-        for pieces in cut:
-            for piece in pieces:
-                if piece not in kept:
-                    waiting[piece] = b""
+        out = []
+        waiting = dict.fromkeys(set().union(*cut).difference(kept), b"")
         if waiting:
             self._fill(waiting)
         for pieces in cut:
             try:
-                out.append(b"".join([kept[piece] for piece in pieces]))
+                out.append(b"".join(map(kept.__getitem__, pieces)))
             except KeyError:
                 out.append(b"".join([kept[p] if p in kept else waiting[p] for p in pieces]))
         return out
@@ -95,36 +96,46 @@ class TextEncoder:
                 word = word.lower()
             elif not (word.islower() and is_normalized("NFC", word)):
                 return None
-        if not word.isascii() or word[0] == " ":
+        if not word.isascii():
             word = word.encode().decode("latin-1").translate(BYTE_NAMES)
-        return np.array([t.id for t in self.library.model.tokenize(word)], np.uint16).tobytes()
+        elif word[0] == " ":
+            word = SPACE_NAME + word[1:]
+        return array("H", [t.id for t in self.model.tokenize(word)]).tobytes()
 
     def _fill(self, waiting: dict[str, bytes]) -> None:
         """Ids of new pieces. Words and the marks behind them are encoded apart, as the
         vocabulary's own splitting does, so that "word," costs little once "word" is known."""
         kept, parts, new, whole = self.kept, {}, {}, {}
         for piece in waiting:
-            if PLAIN.fullmatch(piece):
+            letters = piece[1:] if piece[:1] == " " else piece
+            if letters.isalpha():
+                found = (piece,)
+            elif letters[:-1].isalpha() and letters[-1] in ".,":
+                found = word, mark = piece[:-1], piece[-1]
+                if word in kept and mark in kept:
+                    new[piece] = kept[word] + kept[mark]
+                    continue
+                parts[piece] = found
+            elif PLAIN.fullmatch(piece):
                 parts[piece] = found = PARTS.findall(piece)
-                for part in found:
-                    if part not in kept and part not in new and part not in whole:
-                        ids = self._word(part) if part.lstrip(" ").isalpha() else None
-                        if ids is None:
-                            whole[part] = b""
-                        else:
-                            new[part] = ids
             else:
                 whole[piece] = b""
+                continue
+            for part in found:
+                if part not in kept and part not in new and part not in whole:
+                    ids = self._word(part) if part.lstrip(" ").isalpha() else None
+                    if ids is None:
+                        whole[part] = b""
+                    else:
+                        new[part] = ids
         new.update(zip(whole, self._encode_all(list(whole))))
-        for piece in waiting:
-            waiting[piece] = (b"".join([new[p] if p in new else kept[p] for p in parts[piece]])
-                              if piece in parts else new[piece])
-        for found in (new, waiting):
-            for piece, ids in found.items():
-                if len(kept) >= KEPT_PIECES:
-                    return
-                if len(piece) <= KEPT_CHARS:
-                    kept[piece] = ids
+        for piece, found in parts.items():
+            new[piece] = b"".join([new[p] if p in new else kept[p] for p in found])
+        for piece, ids in new.items():
+            if piece in waiting:
+                waiting[piece] = ids
+            if len(kept) < KEPT_PIECES and len(piece) <= KEPT_CHARS:
+                kept[piece] = ids
 
 
 @lru_cache(maxsize=2)
